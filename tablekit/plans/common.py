@@ -105,3 +105,15 @@ SELECT msg_id, received_at, device_id, site_code, meter, ts, kwh, temp_c,
        CAST(floor(date_diff('microsecond', ts, received_at) / 1000000.0) AS BIGINT) AS lag_s
 FROM u WHERE rn = 1
 """
+
+# Canonical region of each site in DuckDB SQL (trimmed, matched ignoring case), and the usable
+# messages that have one.  Used as building blocks of the regional reference queries.
+SITE_REGION_SQL = r"""
+SELECT upper(trim(s.site_code)) AS site_code, s.site_id, s.station_id, r.region
+FROM sites s LEFT JOIN (SELECT DISTINCT region FROM tariffs) r ON lower(trim(s.region)) = lower(r.region)
+"""
+
+MESSAGES_WITH_REGION_SQL = f"""
+WITH m AS ({USABLE_MESSAGES_SQL}), sr AS ({SITE_REGION_SQL})
+SELECT m.*, sr.region FROM m JOIN sr USING (site_code) WHERE sr.region IS NOT NULL
+"""

@@ -8,7 +8,9 @@ from tablekit.functions.text import norm_code
 from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import moments
 from tablekit.operators.quantiles import approx_quantiles, exact_quantiles
-from tablekit.plans.common import messages, messages_with_region, raw_messages
+from tablekit.plans.common import (
+    MESSAGES_WITH_REGION_SQL, USABLE_MESSAGES_SQL, messages, messages_with_region, raw_messages,
+)
 from tablekit.sources.tables import read_table
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -194,3 +196,108 @@ def message_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("site_code", "meter", "first_hour", "last_hour", "n_hours_present",
                       (span - F.col("n_hours_present")).alias("n_hours_missing"),
                       F.col("longest_gap_hours").cast("long").alias("longest_gap_hours"))
+
+
+# Reference statements in DuckDB SQL over the raw tables, one per report above.
+_M = f"WITH m AS ({USABLE_MESSAGES_SQL})"
+_MR = f"WITH mr AS ({MESSAGES_WITH_REGION_SQL})"
+
+ENERGY_MOMENTS_BY_REGION_SQL = f"""{_MR}
+SELECT region, count(kwh) AS n, avg(kwh) AS mean, var_samp(kwh) AS var, stddev_samp(kwh) AS std,
+       stddev_samp(kwh) / sqrt(count(kwh)) AS sem, skewness(kwh) AS skew, kurtosis(kwh) AS kurtosis
+FROM mr GROUP BY region"""
+
+SITE_ENERGY_QUANTILES_SQL = f"""{_M}
+SELECT site_code, count(kwh) AS n, quantile_cont(kwh, 0.5) AS q50, quantile_cont(kwh, 0.9) AS q90,
+       quantile_cont(kwh, 0.99) AS q99
+FROM m WHERE kwh IS NOT NULL GROUP BY site_code"""
+
+SITE_DISTINCT_COUNTS_SQL = f"""{_M}
+SELECT site_code, count(DISTINCT meter) AS n_meters, count(DISTINCT device_id) AS n_devices,
+       count(DISTINCT CAST(ts AS DATE)) AS n_days
+FROM m GROUP BY site_code"""
+
+LAST_READING_PER_METER_SQL = f"""{_M}
+SELECT site_code, meter, arg_min(ts, (ts, msg_id)) AS first_ts, arg_min(kwh, (ts, msg_id)) AS first_kwh,
+       arg_max(ts, (ts, msg_id)) AS last_ts, arg_max(kwh, (ts, msg_id)) AS last_kwh,
+       arg_min(ts, (-kwh, ts, msg_id)) AS max_kwh_ts
+FROM m WHERE kwh IS NOT NULL GROUP BY site_code, meter"""
+
+SITE_SHARE_OF_REGION_SQL = f"""{_MR}, s AS (
+  SELECT site_code, region, coalesce(sum(kwh), 0) AS site_kwh FROM mr GROUP BY site_code, region
+), r AS (
+  SELECT region, sum(site_kwh) AS total, avg(site_kwh) AS mean, stddev_samp(site_kwh) AS std FROM s GROUP BY region
+)
+SELECT site_code, region, site_kwh, CASE WHEN total <> 0 THEN site_kwh / total END AS share,
+       CASE WHEN std <> 0 THEN (site_kwh - mean) / std END AS zscore
+FROM s JOIN r USING (region)"""
+
+BUSY_METER_MESSAGES_SQL = f"""{_M}
+SELECT msg_id, site_code, meter, ts, kwh FROM m
+WHERE (site_code, meter) IN (SELECT (site_code, meter) FROM m GROUP BY site_code, meter HAVING count(*) > 500)"""
+
+SITE_ENERGY_TREND_SQL = f"""{_M}, xy AS (
+  SELECT site_code, CAST((year(date_trunc('month', ts)) - 2023) * 12 + month(ts) - 1 AS DOUBLE) AS x, sum(kwh) AS y
+  FROM m GROUP BY site_code, date_trunc('month', ts), year(ts), month(ts)
+)
+SELECT site_code, count(*) AS n_months, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM xy WHERE y IS NOT NULL GROUP BY site_code HAVING count(*) >= 3"""
+
+MESSAGE_TIME_PARTS_SQL = f"""{_M}
+SELECT msg_id, CAST(year(ts) AS INT) AS year, CAST(quarter(ts) AS INT) AS quarter,
+       CAST(weekofyear(ts) AS INT) AS iso_week, CAST(isodow(ts) - 1 AS INT) AS weekday,
+       CAST(hour(ts) AS INT) AS hour, last_day(ts) AS month_end, strftime(ts, '%Y-%m') AS month_label
+FROM m"""
+
+KWH_CLIP_BOUNDS_SQL = f"""{_M}
+SELECT msg_id, kwh, CASE WHEN kwh < 0 THEN 0.0 WHEN kwh > 50 THEN 50.0 ELSE kwh END AS kwh_clipped,
+       CASE WHEN kwh IS NOT NULL THEN kwh < 0 OR kwh > 50 END AS clipped
+FROM m"""
+
+MESSAGE_LAG_PROFILE_SQL = f"""{_M}
+SELECT CAST(ts AS DATE) AS day, count(*) AS n_msgs, quantile_cont(lag_s, 0.5) AS median_lag_s,
+       max(lag_s) AS max_lag_s, avg(CASE WHEN lag_s > 7200 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM m GROUP BY CAST(ts AS DATE)"""
+
+MONTHLY_SITE_ENERGY_SQL = f"""{_M}
+SELECT site_code, strftime(ts, '%Y-%m') AS month, count(*) AS n_msgs, count(*) - count(kwh) AS n_missing,
+       sum(kwh) AS kwh_total
+FROM m GROUP BY site_code, strftime(ts, '%Y-%m')"""
+
+TOP_SITES_BY_ENERGY_SQL = f"""{_M}, t AS (
+  SELECT site_code, sum(kwh) AS kwh_total FROM m GROUP BY site_code HAVING sum(kwh) IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY kwh_total DESC, site_code) AS INT) AS rank, site_code, kwh_total
+FROM t ORDER BY kwh_total DESC, site_code LIMIT 10"""
+
+LATEST_MESSAGES_PAGE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY received_at DESC, msg_id, payload) AS INT) AS position,
+         msg_id, received_at, device_id, payload
+  FROM device_messages) WHERE position BETWEEN 51 AND 100"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = """
+SELECT msg_id, count(*) AS n_copies, count(DISTINCT received_at) AS n_distinct_arrivals,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       count(DISTINCT payload) = 1 AS same_payload
+FROM device_messages GROUP BY msg_id HAVING count(*) > 1"""
+
+SITES_WITHOUT_MESSAGES_SQL = f"""{_M}
+SELECT site_id, site_code, region FROM sites
+WHERE upper(trim(site_code)) NOT IN (SELECT site_code FROM m)"""
+
+FIRMWARE_VERSIONS_SQL = r"""
+SELECT nullif(regexp_extract(payload, '"fw":"([0-9]+\.[0-9]+\.[0-9]+)"', 1), '') AS version,
+       count(DISTINCT msg_id) AS n_msgs, count(DISTINCT device_id) AS n_devices
+FROM device_messages GROUP BY 1"""
+
+MESSAGE_COVERAGE_GAPS_SQL = f"""{_M}, h AS (
+  SELECT DISTINCT site_code, meter, date_trunc('hour', ts) AS hour FROM m
+), g AS (
+  SELECT *, date_diff('hour', lag(hour) OVER (PARTITION BY site_code, meter ORDER BY hour), hour) - 1 AS gap FROM h
+)
+SELECT site_code, meter, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS n_hours_present,
+       date_diff('hour', min(hour), max(hour)) + 1 - count(*) AS n_hours_missing,
+       coalesce(max(gap), 0) AS longest_gap_hours
+FROM g GROUP BY site_code, meter"""
