@@ -6,6 +6,11 @@ partition key puts the whole table there.  Instead the rows are range-partitione
 and numbered with a partition-local counter.  A small table of row counts per (partition, group)
 turns those local numbers into exact positions within the group: its running totals are the
 offsets.  That table has at most (#partitions + #groups) rows.
+
+Range partitioning samples its bounds with a seed tied to the plan, so two differently pruned
+plans over the same rows can number them differently.  The numbered rows are therefore written
+once with a reliable ``checkpoint()`` (under the session's checkpoint folder) and both the run
+table and the rows are read from that copy; it also cuts the lineage for recovery.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tablekit.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -52,6 +59,8 @@ def numbered_runs(df: DataFrame, by: Sequence[str], order: Sequence[str | Column
         F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
     ).drop("_mid")
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
     counts = rows.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
