@@ -29,11 +29,31 @@ def iso_utc_to_ntz(text: Column) -> Column:
         F.when(F.trim(text).rlike(r"[+-][0-9]{2}:?[0-9]{2}$"), via_instant))
 
 
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a naive timestamp, without any time zone.
+
+    (``timestamp_diff`` and ``unix_micros`` pass naive timestamps through the session zone; the
+    difference of two naive timestamps is an exact day-time interval.)
+    """
+    interval = ts - _epoch_ntz()
+    return (interval.cast("interval second").cast("decimal(24,6)") * F.lit(1_000_000)).cast("long")
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from start to end (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from start to end (negative when end is earlier), without any time zone."""
+    return ntz_micros(end) - ntz_micros(start)
 
 
 def month_label(ts: Column) -> Column:
-    """'yyyy-MM' label of a timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    """'yyyy-MM' label of a naive timestamp or date (no time zone involved)."""
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+
+
+def trunc_hour(ts: Column) -> Column:
+    """A naive timestamp truncated to its hour, computed without any time zone.
+
+    (``date_trunc`` turns a naive timestamp into a zoned one and truncates in the session zone.)
+    """
+    hour_us = 3_600_000_000
+    micros = ntz_micros(ts)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(hour_us)), _epoch_ntz())

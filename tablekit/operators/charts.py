@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tablekit.functions.time import ntz_micros
 from tablekit.operators.positions import null_safe_join
 from tablekit.operators.quantiles import exact_quantiles
 
@@ -113,7 +114,7 @@ def downsample_line(series: DataFrame, x: str, y: str, width: int = 1000, by: Se
     """M4 down-sampling: per pixel column the first, last, lowest and highest point (lowest and
     highest ties to the earliest x); one row per kept distinct x.  ``x`` is a timestamp."""
     by = list(by)
-    t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(x))
+    t = ntz_micros(F.col(x))
     s = series.where(F.col(y).isNotNull()).withColumn("_t", t)
     span = s.groupBy(*by).agg(F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
     j = null_safe_join(s, span, by)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
+from tablekit.functions.time import ntz_micros
 
 
 
 def _micros(ts):
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return ntz_micros(ts)
 
 
 def asof_within(left: DataFrame, right: DataFrame, left_key: str, left_time: str, right_key: str, right_time: str,

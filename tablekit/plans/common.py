@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablekit.functions.time import trunc_hour
 from tablekit.functions.numbers import clean_temp
 from tablekit.functions.text import casefold, norm_code, strip_ws
 from tablekit.sources.messages import flat_messages
@@ -65,7 +66,7 @@ def hourly_site_energy(msgs: DataFrame, by: tuple[str, ...] = ("site_code",)) ->
     Aggregated with a partial step on every map task, so a busy site never reaches the shuffle
     as raw rows; the result has at most one row per series and hour of the period.
     """
-    return msgs.groupBy(*by, F.date_trunc("hour", F.col("ts")).alias("hour")) \
+    return msgs.groupBy(*by, trunc_hour(F.col("ts")).alias("hour")) \
         .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_msgs"))
 
 

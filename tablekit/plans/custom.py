@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablekit.functions.time import trunc_hour
 from tablekit.operators.udfs import apply_aggregate, apply_column, apply_table
 from tablekit.plans.common import USABLE_MESSAGES_SQL, hourly_site_energy, messages
 from tablekit.plans.exports import EXPORT_ROWS_SQL, exports, latest_export_hourly
@@ -100,7 +101,7 @@ def readings_consolidate(spark: SparkSession, base: str) -> DataFrame:
     exp = latest_export_hourly(exports(spark, base))
     wb = readings(spark, base).where(F.col("reading_kwh").between(lo, hi) & F.col("site_code").isNotNull()
                                      & F.col("meter").isNotNull() & F.col("read_at").isNotNull()) \
-        .groupBy("site_code", "meter", F.date_trunc("hour", "read_at").cast("timestamp_ntz").alias("hour")) \
+        .groupBy("site_code", "meter", trunc_hour(F.col("read_at")).alias("hour")) \
         .agg(F.avg("reading_kwh").alias("workbook_kwh"))
     j = dev.join(exp, ["site_code", "meter", "hour"], "full").join(wb, ["site_code", "meter", "hour"], "full")
     src = F.when(F.col("device_kwh").isNotNull(), "device").when(F.col("export_kwh").isNotNull(), "export") \

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tablekit.functions.time import micros_between
+from tablekit.functions.time import trunc_hour
 from tablekit.functions.text import norm_code
 from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import moments
@@ -85,10 +87,9 @@ def busy_meter_messages(spark: SparkSession, base: str, threshold: int = 500) ->
 
 def monthly_energy_xy(msgs: DataFrame) -> DataFrame:
     """Monthly energy per site with x = months since 2023-01."""
-    month = F.date_trunc("month", F.col("ts"))
-    monthly = msgs.groupBy("site_code", month.alias("_m")).agg(F.sum("kwh").alias("y"))
-    x = (F.year("_m") - 2023) * 12 + F.month("_m") - 1
-    return monthly.select("site_code", x.cast("double").alias("x"), "y")
+    x = (F.year("ts") - 2023) * 12 + F.month("ts") - 1
+    monthly = msgs.groupBy("site_code", x.alias("_x")).agg(F.sum("kwh").alias("y"))
+    return monthly.select("site_code", F.col("_x").cast("double").alias("x"), "y")
 
 
 def site_energy_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -186,13 +187,13 @@ def message_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     Works on the per-meter hourly presence table (at most one row per meter and hour of the
     period), so a busy meter contributes a bounded series to its window.
     """
-    hours = messages(spark, base).select("site_code", "meter", F.date_trunc("hour", "ts").alias("hour")).distinct()
+    hours = messages(spark, base).select("site_code", "meter", trunc_hour(F.col("ts")).alias("hour")).distinct()
     w = Window.partitionBy("site_code", "meter").orderBy("hour")
-    gaps = hours.withColumn("_gap", F.timestamp_diff("HOUR", F.lag("hour").over(w), F.col("hour")) - 1)
+    gaps = hours.withColumn("_gap", F.floor(micros_between(F.lag("hour").over(w), F.col("hour")) / F.lit(3_600_000_000)).cast("long") - 1)
     agg = gaps.groupBy("site_code", "meter").agg(
         F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
         F.count(F.lit(1)).alias("n_hours_present"), F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_hours"))
-    span = F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + 1
+    span = F.floor(micros_between(F.col("first_hour"), F.col("last_hour")) / F.lit(3_600_000_000)).cast("long") + 1
     return agg.select("site_code", "meter", "first_hour", "last_hour", "n_hours_present",
                       (span - F.col("n_hours_present")).alias("n_hours_missing"),
                       F.col("longest_gap_hours").cast("long").alias("longest_gap_hours"))
@@ -301,3 +302,5 @@ SELECT site_code, meter, min(hour) AS first_hour, max(hour) AS last_hour, count(
        date_diff('hour', min(hour), max(hour)) + 1 - count(*) AS n_hours_missing,
        coalesce(max(gap), 0) AS longest_gap_hours
 FROM g GROUP BY site_code, meter"""
+
+DEVICE_MESSAGE_INGEST_SQL = USABLE_MESSAGES_SQL

@@ -304,3 +304,17 @@ SELECT site_id,
        CASE WHEN ok AND json_type(attrs, '$.meters') IN ('UBIGINT', 'BIGINT') THEN CAST(attrs->>'$.meters' AS INT) END AS meters,
        CASE WHEN attrs IS NOT NULL THEN ok END AS attrs_ok
 FROM a"""
+
+SITES_MISSING_REPORT_SQL = """
+WITH v(position, "column", type, n_present) AS (VALUES
+  (1, 'site_id', 'bigint', (SELECT count(site_id) FROM sites)),
+  (2, 'site_code', 'string', (SELECT count(site_code) FROM sites)),
+  (3, 'site_name', 'string', (SELECT count(site_name) FROM sites)),
+  (4, 'region', 'string', (SELECT count(region) FROM sites)),
+  (5, 'station_id', 'bigint', (SELECT count(station_id) FROM sites)),
+  (6, 'opened_on', 'date', (SELECT count(opened_on) FROM sites)),
+  (7, 'capacity_kw', 'double', (SELECT count(capacity_kw) FILTER (WHERE NOT isnan(capacity_kw)) FROM sites)),
+  (8, 'tags', 'array<string>', (SELECT count(tags) FROM sites)),
+  (9, 'attrs', 'string', (SELECT count(attrs) FROM sites)))
+SELECT CAST(position AS INT) AS position, "column", type, CAST(n_present AS BIGINT) AS n_present,
+       ((SELECT count(*) FROM sites) - n_present) / (SELECT count(*) FROM sites) AS missing_share FROM v"""

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tablekit.functions.time import micros_between
+from tablekit.functions.time import trunc_hour
 from tablekit.functions.numbers import clean_temp
 from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import modes
@@ -163,7 +165,8 @@ def temp_change_between_obs(spark: SparkSession, base: str, chunk_rows: int | No
     diff = F.col("temp") - F.col("prev_temp")
     return s.select("obs_id", "prev_temp", diff.alias("diff"),
                     F.when(F.col("prev_temp") != 0, diff / F.col("prev_temp")).alias("pct_change"),
-                    F.timestamp_diff("MINUTE", F.col("prev_observed_at"), F.col("observed_at")).alias("minutes_since_prev"))
+                    F.floor(micros_between(F.col("prev_observed_at"), F.col("observed_at")) / F.lit(60_000_000)).cast("long")
+                    .alias("minutes_since_prev"))
 
 
 def weather_rolling_obs(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
@@ -204,7 +207,7 @@ def weather_interpolate(spark: SparkSession, base: str, chunk_rows: int | None =
 def weather_hourly_resample(spark: SparkSession, base: str) -> DataFrame:
     """Hourly mean temperature per station on a complete hourly grid, empty hours forward-filled."""
     w = weather(spark, base, ["station_id", "observed_at", "temp_c"])
-    hourly = w.groupBy("station_id", F.date_trunc("hour", "observed_at").cast("timestamp_ntz").alias("hour")) \
+    hourly = w.groupBy("station_id", trunc_hour(F.col("observed_at")).alias("hour")) \
         .agg(F.count(F.lit(1)).alias("n_obs"), F.avg("temp").alias("mean_temp"))
     span = hourly.groupBy("station_id").agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
     grid = span.select("station_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablekit.functions.time import micros_between
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as ``<base>/<name>.parquet``."""
@@ -87,6 +89,7 @@ def date_range(spark: SparkSession, start: str, end: str, unit: str = "HOUR", st
     """Regular calendar of naive timestamps from ``start`` to ``end``, both ends included."""
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    n = spark.range(1).select(F.timestamp_diff(unit, lo, hi).alias("n")).first()["n"]
+    unit_us = {"SECOND": 1_000_000, "MINUTE": 60_000_000, "HOUR": 3_600_000_000, "DAY": 86_400_000_000}[unit]
+    n = spark.range(1).select((micros_between(lo, hi) / F.lit(unit_us)).cast("long").alias("n")).first()["n"]
     return spark.range(0, n // step + 1).select(
         F.timestamp_add(unit, F.col("id") * step, lo).alias(name))

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,9 +8,10 @@ from tablekit.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="tablekit-tests", shuffle_partitions=8)
+    # A session zone other than UTC: results over naive timestamps must not depend on it.
+    session = build_session("local[4]", app="tablekit-tests", shuffle_partitions=8,
+                            extra={"spark.sql.session.timeZone": "America/New_York"})
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        import tempfile
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablekit-test-ckpt-"))
     yield session
     session.stop()
