@@ -31,29 +31,31 @@ def reading_plausibility_udf(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _rms_partial(pdf: pd.DataFrame) -> pd.DataFrame:
-    k = pdf["kwh"].dropna()
-    return pd.DataFrame({"site_code": [pdf["site_code"].iloc[0]], "meter": [pdf["meter"].iloc[0]],
-                         "n": [len(k)], "s": [float(k.sum())], "ss": [float((k * k).sum())],
-                         "mx": [float(k.max()) if len(k) else np.nan]})
+    """Per meter in one batch: count, sum, sum of squares and maximum of non-null readings."""
+    k = pdf["kwh"]
+    parts = pdf.assign(_sq=k * k).groupby(["site_code", "meter"], dropna=False)
+    out = parts.agg(n=("kwh", "count"), s=("kwh", "sum"), ss=("_sq", "sum"), mx=("kwh", "max")).reset_index()
+    return out.astype({"n": "int64"})
 
 
 def _rms_combine(pdf: pd.DataFrame) -> pd.DataFrame:
-    n, s, ss = int(pdf["n"].sum()), float(pdf["s"].sum()), float(pdf["ss"].sum())
-    mx = pdf["mx"].max()
-    mean = s / n if n else np.nan
-    return pd.DataFrame({"site_code": [pdf["site_code"].iloc[0]], "meter": [pdf["meter"].iloc[0]], "n": [n],
-                         "rms_kwh": [np.sqrt(ss / n) if n else np.nan],
-                         "peak_to_mean": [mx / mean if n and mean != 0 else np.nan]})
+    """Per meter: n, root mean square and peak-to-mean ratio from the partial rows."""
+    g = pdf.groupby(["site_code", "meter"], dropna=False).agg(n=("n", "sum"), s=("s", "sum"), ss=("ss", "sum"),
+                                                              mx=("mx", "max")).reset_index()
+    n = g["n"].astype("float64")
+    mean = g["s"] / n.where(n > 0)
+    return pd.DataFrame({"site_code": g["site_code"], "meter": g["meter"], "n": g["n"].astype("int64"),
+                         "rms_kwh": np.sqrt(g["ss"] / n.where(n > 0)),
+                         "peak_to_mean": g["mx"] / mean.where(mean != 0)})
 
 
 def custom_group_reduction(spark: SparkSession, base: str) -> DataFrame:
     """Per site meter, a user-supplied reduction: count, root mean square and peak-to-mean ratio
-    of the readings, computed as salted partials merged per meter."""
-    m = messages(spark, base).select("msg_id", "site_code", "meter", "kwh")
+    of the readings, as vectorised partials per batch merged per meter."""
+    m = messages(spark, base).select("site_code", "meter", "kwh")
     return apply_aggregate(m, ["site_code", "meter"], _rms_partial,
                            "site_code string, meter string, n long, s double, ss double, mx double",
-                           _rms_combine, "site_code string, meter string, n long, rms_kwh double, peak_to_mean double",
-                           salt_col="msg_id")
+                           _rms_combine, "site_code string, meter string, n long, rms_kwh double, peak_to_mean double")
 
 
 def load_peaks(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -83,7 +85,7 @@ def per_series_custom_transform(spark: SparkSession, base: str) -> DataFrame:
     hourly = hourly_site_energy(messages(spark, base)).select("site_code", "hour", "kwh")
     return apply_table(hourly, load_peaks,
                        "site_code string, run_start timestamp_ntz, run_end timestamp_ntz, n_hours long, kwh_total double",
-                       by=["site_code"])
+                       by=["site_code"], order=["hour"])
 
 
 PLAUSIBLE_READING_RANGE = (0.0, 10000.0)  # workbook readings outside this are treated as typos

@@ -157,21 +157,27 @@ class IncrementalWorkbookLoader:
         return files_df.join(self.loaded().select("file_id").distinct(), "file_id", "left_anti")
 
     def load_batch(self, cells_df: DataFrame, files_df: DataFrame, file_ids: list[int], commit: bool = True) -> int:
-        """Decode and write one batch of files; ``commit=False`` stops before the manifest entry."""
+        """Decode and write one batch of files; ``commit=False`` stops before the manifest entry.
+
+        The batch's ids are a literal list, so the filter reaches the parquet scan."""
         batch = self._next_batch()
         ids = self.spark.createDataFrame([(int(i),) for i in file_ids], "file_id bigint")
-        part_cells = cells_df.join(ids, "file_id", "left_semi")
-        part_files = files_df.join(ids, "file_id", "left_semi")
+        wanted = F.col("file_id").isin([int(i) for i in file_ids])
+        part_cells = cells_df.where(wanted)
+        part_files = files_df.where(wanted)
         rows = with_month(workbook_readings(part_cells, part_files))
         write_table(rows, os.path.join(self.batches, f"batch={batch}"), mode="overwrite", partition_by=["month"])
         if commit:
             write_table(ids.withColumn("batch", F.lit(batch).cast("long")), self.manifest, mode="append")
         return batch
 
-    def run(self, cells_df: DataFrame, files_df: DataFrame, batch_files: int = 40, reload: bool = False) -> None:
-        """Load every pending file (all files with ``reload``) in uploaded_at order."""
+    def run(self, cells_df: DataFrame, files_df: DataFrame, batch_files: int | None = None, n_batches: int = 3,
+            reload: bool = False) -> None:
+        """Load every pending file (all files with ``reload``) in uploaded_at order, in batches of
+        ``batch_files`` files (default: the pending files split into ``n_batches``)."""
         todo = files_df if reload else self.pending(files_df)
         ordered = [r.file_id for r in todo.select("file_id", "uploaded_at").orderBy("uploaded_at", "file_id").collect()]
+        batch_files = batch_files or max(1, -(-len(ordered) // n_batches))
         for i in range(0, len(ordered), batch_files):
             self.load_batch(cells_df, files_df, ordered[i:i + batch_files])
 
@@ -189,7 +195,7 @@ def workbook_readings_schema(spark: SparkSession):
            "reading_kwh double, note string"
 
 
-def workbook_incremental_load(spark: SparkSession, base: str, batch_files: int = 40) -> DataFrame:
+def workbook_incremental_load(spark: SparkSession, base: str, batch_files: int | None = None) -> DataFrame:
     """Readings table after loading all uploaded files in batches into a fresh table folder.
 
     The upload list is small (one row per file) and is ordered on the driver to form batches;
