@@ -21,38 +21,47 @@ def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _json_number_or_numeric_text(v: Column, path: str) -> Column:
-    kind = _json_type(v, path)
-    text = F.trim(F.try_variant_get(v, path, "string"))
-    return (F.when(kind.rlike(_NUMBER_TYPE), F.try_variant_get(v, path, "double"))
-            .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+def _parse_once(payload: Column) -> Column:
+    """The payload parsed to a variant, inside a one-element array that the caller inlines.
+
+    The generator is an optimizer barrier: later expressions read the parsed column instead of
+    having the parse inlined into every field and condition (and re-run for each).
+    """
+    return F.array(F.struct(F.try_parse_json(payload).alias("_v")))
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Every raw row with its decoded fields and ``_reason`` (NULL when the payload is usable)."""
-    v = F.try_parse_json(F.col("payload"))
-    is_object = F.ltrim(F.col("payload")).startswith("{")
-    ts_kind = _json_type(v, "$.ts")
-    ts = (F.when(ts_kind == "STRING", iso_utc_to_ntz(F.try_variant_get(v, "$.ts", "string")))
-          .when(ts_kind.rlike(_NUMBER_TYPE), epoch_seconds_to_ntz(F.try_variant_get(v, "$.ts", "double"))))
-    decoded = raw.select(
+    x = raw.select("msg_id", "received_at", "device_id", "payload", F.inline(_parse_once(F.col("payload"))))
+    v = F.col("_v")
+
+    def num(path):
+        return _json_type(v, path).rlike(_NUMBER_TYPE)
+
+    ts_text = F.try_variant_get(v, "$.ts", "string")
+    ts = (F.when(_json_type(v, "$.ts") == "STRING", iso_utc_to_ntz(ts_text))
+          .when(num("$.ts"), epoch_seconds_to_ntz(F.try_variant_get(v, "$.ts", "double"))))
+    kwh_text = F.trim(F.try_variant_get(v, "$.kwh", "string"))
+    kwh = (F.when(num("$.kwh"), F.try_variant_get(v, "$.kwh", "double"))
+           .when((_json_type(v, "$.kwh") == "STRING") & kwh_text.rlike(DECIMAL_TEXT), kwh_text.try_cast("double")))
+    decoded = x.select(
         "msg_id", "received_at", "device_id", "payload",
-        v.isNotNull().alias("_parsed"), is_object.alias("_object"),
+        v.isNotNull().alias("_parsed"), F.ltrim(F.col("payload")).startswith("{").alias("_object"),
         (_json_type(v, "$.site") == "STRING").alias("_site_text"),
         (_json_type(v, "$.meter") == "STRING").alias("_meter_text"),
         norm_code(F.try_variant_get(v, "$.site", "string")).alias("site_code"),
         norm_code(F.try_variant_get(v, "$.meter", "string")).alias("meter"),
-        ts.alias("ts"),
-        _json_number_or_numeric_text(v, "$.kwh").alias("kwh"),
-        F.when(_json_type(v, "$.env.temp_c").rlike(_NUMBER_TYPE),
-               F.try_variant_get(v, "$.env.temp_c", "double")).alias("temp_c"),
-    )
+        ts.alias("ts"), kwh.alias("kwh"),
+        F.when(num("$.env.temp_c"), F.try_variant_get(v, "$.env.temp_c", "double")).alias("temp_c"))
     reason = (F.when(~F.col("_parsed"), "invalid_json")
               .when(~F.col("_object"), "not_an_object")
               .when(~F.col("_site_text"), "site_not_text")
               .when(~F.col("_meter_text"), "meter_not_text")
               .when(F.col("ts").isNull(), "bad_ts"))
-    return decoded.withColumn("_reason", reason).drop("_parsed", "_object", "_site_text", "_meter_text")
+    out = decoded.withColumn("_reason", reason).drop("_parsed", "_object", "_site_text", "_meter_text")
+    # A second barrier: filters on ``_reason`` then read the computed columns instead of
+    # re-deriving them inside the filter.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def first_delivery(df: DataFrame, key: str = "msg_id", order: str = "received_at") -> DataFrame:
