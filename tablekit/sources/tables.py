@@ -74,6 +74,9 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "o
                 partition_by: Sequence[str] = (), options: dict | None = None) -> None:
     """Write ``df`` as Parquet, ORC, CSV or JSON files (optionally partitioned), or over JDBC."""
     writer = df.write.mode(mode)
+    if fmt == "csv":
+        # Spark's CSV writer trims values unless told not to; keep them exactly as they are.
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if fmt == "jdbc":
