@@ -49,14 +49,28 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[s
 
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
                      names: Sequence[str] | None = None, accuracy: int = 10000,
-                     count_name: str | None = "n") -> DataFrame:
-    """Mergeable-sketch quantiles (partial aggregation on every map task); values are observed ones."""
+                     count_name: str | None = "n", small: int = 1000) -> DataFrame:
+    """Quantiles that are observed values at (about) rank floor(q(n-1)) of each group.
+
+    Groups with more than ``small`` values use the mergeable sketch of ``percentile_approx``
+    (partial aggregation on every map task; rank error n/accuracy plus at most two ranks from its
+    rank convention).  Smaller groups, where two ranks would be a large share, take the exact
+    value at that rank from their sorted values (at most ``small`` per group).  A table of group
+    sizes routes each row to one of the two paths.
+    """
     by = list(by)
     names = list(names or [f"q{int(round(q * 100))}" for q in qs])
-    v = F.col(col)
-    approx = F.percentile_approx(v, [float(q) for q in qs], accuracy)
-    aggs = [F.count(v).alias("_n"), approx.alias("_qs")]
-    out = df.where(v.isNotNull()).groupBy(*by).agg(*aggs)
-    cols = [F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)]
+    values = df.select(*by, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = null_safe_join(values, sizes, by)
+    big = tagged.where(F.col("_n") > small).groupBy(*by).agg(
+        F.first("_n").alias("_n"), F.percentile_approx("_v", [float(q) for q in qs], accuracy).alias("_qs"))
+    big = big.select(*by, "_n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
+    exact = tagged.where(F.col("_n") <= small).groupBy(*by).agg(
+        F.first("_n").alias("_n"), F.array_sort(F.collect_list("_v")).alias("_sorted"))
+    exact = exact.select(*by, "_n", *[
+        F.get(F.col("_sorted"), F.floor(F.lit(float(q)) * (F.col("_n") - 1)).cast("int")).alias(nm)
+        for q, nm in zip(qs, names)])
+    out = big.unionByName(exact)
     head = [F.col("_n").alias(count_name)] if count_name else []
-    return out.select(*by, *head, *cols)
+    return out.select(*by, *head, *names)
