@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tablekit.functions.text import norm_code
 from tablekit.functions.time import micros_between
 from tablekit.functions.time import trunc_hour
-from tablekit.functions.text import norm_code
 from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import moments
+from tablekit.operators.cleaning import clip
+from tablekit.operators.ordering import sort_slice, top_k
 from tablekit.operators.quantiles import approx_quantiles, exact_quantiles
 from tablekit.plans.common import (
     MESSAGES_WITH_REGION_SQL, USABLE_MESSAGES_SQL, messages, messages_with_region, raw_messages,
@@ -128,8 +130,7 @@ def message_time_parts(spark: SparkSession, base: str) -> DataFrame:
 def kwh_clip_bounds(spark: SparkSession, base: str, lo: float = 0.0, hi: float = 50.0) -> DataFrame:
     """Reading sizes bounded to [lo, hi]; missing stays missing."""
     k = F.col("kwh")
-    clipped = F.when(k < lo, F.lit(lo)).when(k > hi, F.lit(hi)).otherwise(k)
-    return messages(spark, base).select("msg_id", "kwh", clipped.alias("kwh_clipped"),
+    return messages(spark, base).select("msg_id", "kwh", clip(k, lo, hi).alias("kwh_clipped"),
                                         F.when(k.isNotNull(), (k < lo) | (k > hi)).alias("clipped"))
 
 
@@ -154,18 +155,15 @@ def top_sites_by_energy(spark: SparkSession, base: str, k: int = 10) -> DataFram
     """The ``k`` sites with the most metered energy (ties by site_code)."""
     totals = messages(spark, base).groupBy("site_code").agg(F.sum("kwh").alias("kwh_total")) \
         .where(F.col("kwh_total").isNotNull())
-    top = totals.orderBy(F.col("kwh_total").desc(), F.col("site_code").asc()).limit(k)
-    w = Window.orderBy(F.col("kwh_total").desc(), F.col("site_code").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "site_code", "kwh_total")
+    top = top_k(totals, k, [F.col("kwh_total").desc(), F.col("site_code").asc()], ties=False)
+    return top.select(F.col("rank").cast("int"), "site_code", "kwh_total")
 
 
 def latest_messages_page(spark: SparkSession, base: str, page: int = 2, size: int = 50) -> DataFrame:
     """Page ``page`` of raw messages, newest first (ties by msg_id, then payload)."""
     order = [F.col("received_at").desc(), F.col("msg_id").asc(), F.col("payload").asc()]
-    head = raw_messages(spark, base).orderBy(*order).limit(page * size)
-    w = Window.orderBy(*order)
-    numbered = head.select(F.row_number().over(w).alias("position"), "msg_id", "received_at", "device_id", "payload")
-    return numbered.where(F.col("position") > (page - 1) * size)
+    page_rows = sort_slice(raw_messages(spark, base), order, (page - 1) * size, size)
+    return page_rows.select("position", "msg_id", "received_at", "device_id", "payload")
 
 
 def duplicate_message_report(spark: SparkSession, base: str) -> DataFrame:

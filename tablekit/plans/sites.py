@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tablekit.functions.text import casefold, collapse_ws, norm_code, split_words, strip_ws
+from tablekit.functions.text import collapse_ws, norm_code, split_words, strip_ws
 from tablekit.operators.aggregates import missing_report
+from tablekit.operators.cleaning import sample_by_key
+from tablekit.operators.reshape import bin_table, category_codes, cut, explode_with_position, one_hot
 from tablekit.plans.common import canonical_region, tariff_regions
 from tablekit.sources.tables import read_table
 
@@ -62,14 +61,13 @@ def site_attrs_flatten(spark: SparkSession, base: str) -> DataFrame:
 
 def site_tags_explode(spark: SparkSession, base: str) -> DataFrame:
     """One row per tag with its position; sites without tags give one NULL row."""
-    return sites(spark, base).select("site_id", F.posexplode_outer("tags").alias("pos", "tag"))
+    return explode_with_position(sites(spark, base), ["site_id"], "tags", "pos", "tag")
 
 
 def site_tag_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """0/1 indicator columns for the known tags."""
-    tags = F.transform(F.coalesce(F.col("tags"), F.array().cast("array<string>")), lambda t: F.lower(strip_ws(t)))
-    return sites(spark, base).select(
-        "site_id", *[F.array_contains(tags, tag).cast("int").alias(name) for tag, name in KNOWN_TAGS.items()])
+    tags = F.transform(F.col("tags"), lambda t: F.lower(strip_ws(t)))
+    return one_hot(sites(spark, base), ["site_id"], tags, KNOWN_TAGS)
 
 
 def region_category_codes(spark: SparkSession, base: str) -> DataFrame:
@@ -78,25 +76,12 @@ def region_category_codes(spark: SparkSession, base: str) -> DataFrame:
     The category table has one row per distinct region, so its ranking window is small.
     """
     s = sites(spark, base).select("site_id", F.lower(strip_ws(F.col("region"))).alias("region"))
-    cats = s.where(F.col("region").isNotNull()).select("region").distinct()
-    codes = cats.select("region", (F.row_number().over(Window.orderBy(F.col("region").cast("binary"))) - 1)
-                        .cast("int").alias("region_code"))
-    return s.join(codes, "region", "left").select(
-        "site_id", "region", F.coalesce("region_code", F.lit(-1)).alias("region_code"))
-
-
-def sample_keep(key, fraction: float, seed: int):
-    """True for a repeatable share ``fraction`` of keys: the first 16 hex digits of
-    md5('<seed>:<key>') read as an unsigned 64-bit number fall below fraction * 2^64."""
-    h = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))), 1, 16)
-    as_decimal = F.conv(h, 16, 10).cast("decimal(20,0)")
-    limit = F.lit(str(math.ceil(Fraction(str(fraction)) * (1 << 64)))).cast("decimal(20,0)")
-    return as_decimal < limit
+    return category_codes(s, "region", "region_code").select("site_id", "region", "region_code")
 
 
 def sites_sample(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Repeatable sample of sites that does not depend on partitioning."""
-    return sites(spark, base).where(sample_keep(F.col("site_id"), fraction, seed)).select("site_id", "site_code")
+    return sample_by_key(sites(spark, base), "site_id", fraction, seed).select("site_id", "site_code")
 
 
 def site_name_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -114,17 +99,9 @@ def sites_missing_report(spark: SparkSession, base: str) -> DataFrame:
 
 def capacity_bins(spark: SparkSession, base: str) -> DataFrame:
     """Sites per fixed capacity band (right-closed), empty bands included."""
-    edges = CAPACITY_EDGES
-    cap = F.col("capacity_kw")
-    band = None
-    for i in range(len(edges) - 1):
-        cond = (cap > edges[i]) & (cap <= edges[i + 1])
-        band = F.when(cond, F.lit(i)) if band is None else band.when(cond, F.lit(i))
+    band = cut(F.col("capacity_kw"), CAPACITY_EDGES)
     counts = sites(spark, base).select(band.alias("bin")).where(F.col("bin").isNotNull()).groupBy("bin").count()
-    bands = spark.createDataFrame(
-        [(i, float(edges[i]), float(edges[i + 1]), f"({edges[i]}, {edges[i + 1]}]") for i in range(len(edges) - 1)],
-        "bin int, lo double, hi double, label string")
-    return bands.join(counts, "bin", "left").select(
+    return bin_table(spark, CAPACITY_EDGES).join(counts, "bin", "left").select(
         "bin", "lo", "hi", "label", F.coalesce("count", F.lit(0)).cast("long").alias("n_sites"))
 
 

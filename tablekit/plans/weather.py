@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tablekit.functions.numbers import clean_temp
 from tablekit.functions.time import micros_between
 from tablekit.functions.time import trunc_hour
-from tablekit.functions.numbers import clean_temp
 from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import modes
+from tablekit.operators.cleaning import fill_missing
+from tablekit.operators.ordering import rank, top_k
 from tablekit.operators.quantiles import exact_quantiles
+from tablekit.operators.reshape import melt, qcut
 from tablekit.operators.windows import (
     fill_directional, fill_forward_limited, interpolate_time, rolling_rows, rolling_time, row_index, shift,
 )
@@ -82,10 +85,8 @@ def weather_describe(spark: SparkSession, base: str) -> DataFrame:
 def weather_fill_station_median(spark: SparkSession, base: str) -> DataFrame:
     """Missing temperatures filled with the station's exact median temperature."""
     w = weather(spark, base, ["obs_id", "station_id", "temp_c"])
-    med = exact_quantiles(w, "temp", [0.5], ["station_id"], ["_median"], count_name=None)
-    j = w.join(med, "station_id", "left")
-    return j.select("obs_id", "station_id", F.coalesce("temp", "_median").alias("temp_filled"),
-                    (F.col("temp").isNull() & F.col("_median").isNotNull()).alias("filled"))
+    f = fill_missing(w, "temp", ["station_id"], "median", name="temp_filled", flag="filled")
+    return f.select("obs_id", "station_id", "temp_filled", "filled")
 
 
 def hottest_obs_per_station_month(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
@@ -96,8 +97,7 @@ def hottest_obs_per_station_month(spark: SparkSession, base: str, k: int = 3) ->
     """
     w = weather(spark, base, ["obs_id", "station_id", "observed_at", "temp_c"]).where(F.col("temp").isNotNull()) \
         .withColumn("month", month_label(F.col("observed_at")))
-    win = Window.partitionBy("station_id", "month").orderBy(F.col("temp").desc())
-    ranked = w.withColumn("rank", F.rank().over(win)).where(F.col("rank") <= k)
+    ranked = top_k(w, k, [F.col("temp").desc()], ["station_id", "month"], ties=True)
     return ranked.select("station_id", "month", "obs_id", "temp", "rank")
 
 
@@ -113,19 +113,13 @@ def weather_long_format(spark: SparkSession, base: str) -> DataFrame:
     w = weather(spark, base, ["obs_id", "station_id", "observed_at", "temp_c", "rel_humidity"]).select(
         "obs_id", "station_id", "observed_at", F.col("temp").alias("temp_c"),
         F.col("rel_humidity").cast("double").alias("rel_humidity"))
-    return w.unpivot(["obs_id", "station_id", "observed_at"], ["temp_c", "rel_humidity"], "variable", "value")
+    return melt(w, ["obs_id", "station_id", "observed_at"], ["temp_c", "rel_humidity"], "variable", "value")
 
 
 def temp_deciles(spark: SparkSession, base: str) -> DataFrame:
     """Equal-frequency deciles per station; equal edges collapse so equal values share a decile."""
-    w = weather(spark, base, ["obs_id", "station_id", "temp_c"]).where(F.col("temp").isNotNull())
-    qs = [i / 10 for i in range(11)]
-    names = [f"_e{i}" for i in range(11)]
-    edges = exact_quantiles(w, "temp", qs, ["station_id"], names, count_name=None) \
-        .select("station_id", F.array_distinct(F.array(*names)).alias("_edges"))
-    j = w.join(edges, "station_id")
-    below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col("temp"))) - 1
-    return j.select("obs_id", "station_id", "temp", F.greatest(below, F.lit(0)).cast("int").alias("decile"))
+    w = weather(spark, base, ["obs_id", "station_id", "temp_c"]).select("obs_id", "station_id", "temp")
+    return qcut(w, "temp", 10, ["station_id"], "decile").select("obs_id", "station_id", "temp", "decile")
 
 
 def weather_row_index(spark: SparkSession, base: str) -> DataFrame:
@@ -140,21 +134,11 @@ def daily_temp_rank(spark: SparkSession, base: str) -> DataFrame:
     """Stations ranked by daily mean temperature: average, dense and percent ranks."""
     daily = weather(spark, base, ["station_id", "observed_at", "temp_c"]) \
         .groupBy(F.to_date("observed_at").alias("day"), "station_id").agg(F.avg("temp").alias("mean_temp"))
-    present = daily.where(F.col("mean_temp").isNotNull())
-    by_day = Window.partitionBy("day")
-    w = by_day.orderBy("mean_temp")
-    ties = Window.partitionBy("day", "mean_temp")
-    lo = F.rank().over(w)
-    ranked = present.select(
-        "day", "station_id", "mean_temp",
-        (lo + (F.count(F.lit(1)).over(ties) - 1) / 2.0).alias("avg_rank"),
-        F.dense_rank().over(w).alias("dense_rank"), F.count(F.lit(1)).over(by_day).alias("_n"))
-    ranked = ranked.select("day", "station_id", "mean_temp", "avg_rank", F.col("dense_rank").cast("int"),
-                           (F.col("avg_rank") / F.col("_n")).alias("pct_rank"))
-    missing = daily.where(F.col("mean_temp").isNull()).select(
-        "day", "station_id", "mean_temp", F.lit(None).cast("double").alias("avg_rank"),
-        F.lit(None).cast("int").alias("dense_rank"), F.lit(None).cast("double").alias("pct_rank"))
-    return ranked.unionByName(missing)
+    # Ranks run per day over one row per station (the station count bounds each window).
+    r = rank(daily, "mean_temp", ["day"], "average", name="avg_rank", pct="pct_rank")
+    r = rank(r, "mean_temp", ["day"], "dense", name="dense_rank")
+    return r.select("day", "station_id", "mean_temp", F.col("avg_rank").cast("double"),
+                    F.col("dense_rank").cast("int"), "pct_rank")
 
 
 def temp_change_between_obs(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:

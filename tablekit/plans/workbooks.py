@@ -5,16 +5,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.functions.text import norm_code
 from tablekit.functions.time import month_label
+from tablekit.operators.sets import membership
 from tablekit.plans.common import USABLE_MESSAGES_SQL, messages
 from tablekit.plans.exports import EXPORT_ROWS_SQL, exports
 from tablekit.session import new_work_dir
 from tablekit.sources.tables import read_table, write_table
 from tablekit.sources.workbooks import (
-    READING_COLUMNS, header_cells, header_key, header_rows, quarantined_rows, unreadable_files, workbook_readings,
+    READING_COLUMNS, header_cells, header_rows, quarantined_rows, unreadable_files, workbook_readings,
 )
 
 
@@ -101,13 +102,9 @@ def workbook_reading_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def site_code_set_compare(spark: SparkSession, base: str) -> DataFrame:
     """Site codes seen in workbooks, in device messages, or both."""
-    wb = readings(spark, base).select(norm_code(F.col("site_code")).alias("site_code")).where(
-        F.col("site_code").isNotNull()).distinct().withColumn("_wb", F.lit(True))
-    dv = messages(spark, base).select("site_code").where(F.col("site_code").isNotNull()).distinct() \
-        .withColumn("_dv", F.lit(True))
-    j = wb.join(dv, "site_code", "full")
-    m = F.when(F.col("_wb") & F.col("_dv"), "both").when(F.col("_wb"), "workbook_only").otherwise("device_only")
-    return j.select("site_code", m.alias("membership"))
+    wb = readings(spark, base).select(norm_code(F.col("site_code")).alias("site_code"))
+    dv = messages(spark, base).select("site_code")
+    return membership(wb, dv, "site_code", "both", "workbook_only", "device_only")
 
 
 def orphan_site_codes(spark: SparkSession, base: str) -> DataFrame:
