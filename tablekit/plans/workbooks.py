@@ -40,6 +40,12 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", month_label(F.col("read_at")))
 
 
+def write_readings(spark: SparkSession, base: str, path: str) -> None:
+    """Write the readings table partitioned by month of read_at (rows without a time go to the
+    default partition)."""
+    write_table(with_month(readings(spark, base)), path, partition_by=["month"])
+
+
 def run_workbook_ingest(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Write the readings table partitioned by month of read_at, the quarantine of incomplete
     rows and the list of unreadable files under ``out``; return their locations."""
@@ -54,9 +60,9 @@ def run_workbook_ingest(spark: SparkSession, base: str, out: str) -> dict[str, s
 
 def readings_month_scan(spark: SparkSession, base: str, month: str = "2023-05") -> DataFrame:
     """One month read back from the month-partitioned readings table (partition pruning)."""
-    out = new_work_dir(spark, "workbook-ingest")
-    paths = run_workbook_ingest(spark, base, out)
-    table = spark.read.parquet(paths["readings"])
+    path = os.path.join(new_work_dir(spark, "workbook-readings"), "readings")
+    write_readings(spark, base, path)
+    table = spark.read.parquet(path)
     return table.where(F.col("month") == month).select(*READING_COLUMNS)
 
 
