@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Unicode white space as a Java regex class (\s alone is ASCII-only in Java).
-WS = r"[\p{javaWhitespace}\p{Z}\x{0085}\x{FEFF}]"
+# Unicode white space: every character Python's str.isspace() accepts, plus the byte-order mark.
+WS_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace()) + "\ufeff"
+# The same set as a Java regex class (\s alone is ASCII-only in Java).
+WS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WS_CHARS) + "]"
 
 
 def strip_ws(col: Column) -> Column:
     """Trim Unicode white space (tabs, no-break spaces, ...) from both ends."""
-    return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def collapse_ws(col: Column) -> Column:
