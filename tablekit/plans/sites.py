@@ -179,7 +179,7 @@ def sites_from_database(spark: SparkSession, base: str, url: str | None = None,
     """The site master read back from an operational database in ``n`` parallel key ranges.
 
     Without a ``url`` the table is first copied into an embedded Derby database private to this
-    process (Spark ships the driver), then read over JDBC in key ranges of site_id.
+    process (Spark ships the Derby JDBC driver), then read over JDBC in key ranges of site_id.
     """
     from tablekit.sources.tables import read_sql
     from tablekit.sources.database import embedded_copy
