@@ -42,10 +42,12 @@ def site_energy_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def site_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct meters, devices and active days per site."""
+    # Meters, devices and active days per site are bounded by the installation and the period, so
+    # per-site sets are small; one pass with map-side partial sets replaces three distinct counts.
     return messages(spark, base).groupBy("site_code").agg(
-        F.count_distinct("meter").alias("n_meters"),
-        F.count_distinct("device_id").alias("n_devices"),
-        F.count_distinct(F.to_date("ts")).alias("n_days"))
+        F.size(F.collect_set("meter")).cast("long").alias("n_meters"),
+        F.size(F.collect_set("device_id")).cast("long").alias("n_devices"),
+        F.size(F.collect_set(F.to_date("ts"))).cast("long").alias("n_days"))
 
 
 def distinct_devices_approx(spark: SparkSession, base: str, small: int = 1000) -> DataFrame:
