@@ -21,6 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from tablekit.llm.common import mixed, sorted_groups, stored, strings
@@ -133,6 +134,19 @@ def _level(keys: DataFrame) -> DataFrame:
     return stored(keys.sortWithinPartitions("key"), "suffix-level")
 
 
+def _packed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as zstd frames: they move twice, and take a third less room than in a plain shuffle."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = pa.array(map(pack, strings(batch.column("text"))), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("doc_id"), packed], names=["id", "doc_id", "text"])
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(x) for x in column.to_pylist()]
+
+
 def _windows(hashes, ids, starts) -> pa.RecordBatch:
     column = lambda x, n: pa.nulls(n, pa.int64()) if x is None else pa.array(x, pa.int64())
     return pa.RecordBatch.from_arrays([column(x, len(starts)) for x in (hashes, ids, starts)], names=["hash", "id", "start"])
@@ -158,7 +172,7 @@ def _window_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         texts, probes = table["text"].drop_null(), table.filter(pc.is_valid(table["start"]))
         if not len(texts):
             continue
-        data, doc = np.frombuffer(strings(texts)[0], np.uint8), table["id"][0].as_py()
+        data, doc = np.frombuffer(_unpacked(texts)[0], np.uint8), table["id"][0].as_py()
         for start, count, known in zip(*(probes[c].to_pylist() for c in ("start", "windows", "known"))):
             found = Hashes(data[start:start + count + length - 1]).all(length).view(np.int64)
             held.append((found, np.full(count, doc), np.full(count, -1) if known else np.arange(start, start + count)))
@@ -202,7 +216,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             starts = spans["start"].to_numpy()
             starts, ends = _covered(starts, starts + spans["windows"].to_numpy() + length - 1)
         rows = []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), strings(texts["text"])):
+        for doc_id, text in zip(texts["doc_id"].to_pylist(), _unpacked(texts["text"])):
             kept = b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)]))
             rows.append((doc_id, len(text), len(text) - len(kept), len(starts), kept))
         if rows:
@@ -236,12 +250,13 @@ def without_repeats(docs: DataFrame, length: int = 400, loads: int = 2) -> DataF
     several = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1").select("key")
     probes = stored(contexts.join(several, "key").select("one.*", (F.col("n") > 1).alias("known")), "probes")
     none = lambda kind: F.lit(None).cast(kind)
-    looked = long.select("id", "text", none("long").alias("start"), none("long").alias("windows"), none("boolean").alias("known")) \
-        .unionAll(probes.select("id", none("string"), "start", "windows", "known"))
+    packed = lambda rows: rows.select("id", "doc_id", "text").mapInArrow(_packed_batches, "id long, doc_id long, text binary")
+    looked = packed(long).select("id", "text", none("long").alias("start"), none("long").alias("windows"), none("boolean").alias("known")) \
+        .unionAll(probes.select("id", none("binary"), "start", "windows", "known"))
     windows = looked.repartition("id").sortWithinPartitions("id").mapInArrow(lambda b: _window_batches(b, length), "hash long, id long, start long")
     equal = windows.repartition(F.coalesce("hash", "id")).sortWithinPartitions("hash").mapInArrow(_equal_windows, "id long, start long")
     spans = whole.unionAll(equal.select("id", "start", F.lit(1).cast("long")))
-    ready = texts.select("id", "doc_id", "text", none("long").alias("start"), none("long").alias("windows")) \
-        .unionAll(spans.select("id", none("long"), none("string"), "start", "windows"))
+    ready = packed(texts).select("id", "doc_id", "text", none("long").alias("start"), none("long").alias("windows")) \
+        .unionAll(spans.select("id", none("long"), none("binary"), "start", "windows"))
     return ready.repartition("id").sortWithinPartitions("id").mapInArrow(
         lambda b: _cut_batches(b, length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
