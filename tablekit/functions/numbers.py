@@ -31,15 +31,16 @@ def decimal_text_to_double(col: Column, decimal_comma: bool = False) -> Column:
 
 def pos_mod(a: Column, b: Column | int) -> Column:
     """Modulo with the sign of the divisor: ((a % b) + b) % b."""
-    return F.pmod(a, F.lit(b) if isinstance(b, int) else b)
+    bb = F.nullif(F.lit(b) if isinstance(b, int) else b, F.lit(0))
+    return (a % bb + bb) % bb
 
 
 def floor_div(a: Column, b: Column | int) -> Column:
     """Integer division rounding down, exact for all 64-bit values."""
-    bb = F.lit(b) if isinstance(b, int) else b
-    return F.try_divide(a - F.pmod(a, bb), bb).cast("long")
+    bb = F.nullif(F.lit(b) if isinstance(b, int) else b, F.lit(0))
+    return F.call_function("div", a - pos_mod(a, bb), bb)
 
 
 def round_half_even(col: Column, digits: int = 0) -> Column:
     """Banker's rounding of x * 10^digits, divided back (NULL stays NULL)."""
-    return F.bround(col, digits)
+    return F.rint(col * 10.0 ** digits) / 10.0 ** digits

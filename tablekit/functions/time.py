@@ -18,15 +18,11 @@ def epoch_seconds_to_ntz(seconds: Column) -> Column:
 def iso_utc_to_ntz(text: Column) -> Column:
     """ISO-8601 text with a UTC designator ('Z' or +00:00) as a naive UTC timestamp.
 
-    Text with another offset is converted to UTC through its instant.
+    Anything but a full date and time in UTC is NULL.
     """
+    full = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|z|[+-]00:?00)$"
     stripped = F.regexp_replace(F.trim(text), r"(Z|z|[+-]00:?00)$", "")
-    naive = stripped.try_cast("timestamp_ntz")
-    has_utc = F.trim(text).rlike(r"(Z|z|[+-]00:?00)$")
-    instant = F.try_to_timestamp(F.trim(text))
-    via_instant = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
-    return F.when(has_utc, naive).otherwise(
-        F.when(F.trim(text).rlike(r"[+-][0-9]{2}:?[0-9]{2}$"), via_instant))
+    return F.when(F.trim(text).rlike(full), stripped.try_cast("timestamp_ntz"))
 
 
 def ntz_micros(ts: Column) -> Column:

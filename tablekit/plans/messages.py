@@ -50,21 +50,12 @@ def site_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
         F.size(F.collect_set(F.to_date("ts"))).cast("long").alias("n_days"))
 
 
-def distinct_devices_approx(spark: SparkSession, base: str, small: int = 1000) -> DataFrame:
-    """Distinct devices and message ids per arrival day, estimated with HyperLogLog++ sketches
-    (partial aggregation per task, 1% relative standard error).
-
-    Sketch error in the small-count regime can be a few values, a large share of a small count;
-    days whose estimate is below ``small`` are counted exactly, over their rows only.
-    """
+def distinct_devices_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct devices and message ids per arrival day, estimated with HyperLogLog sketches of
+    2^14 registers (under 1 % standard error; small counts come out nearly exact)."""
     raw = raw_messages(spark, base).select(F.to_date("received_at").alias("day"), "device_id", "msg_id")
-    est = raw.groupBy("day").agg(F.approx_count_distinct("device_id", 0.01).alias("_d"),
-                                 F.approx_count_distinct("msg_id", 0.01).alias("_m"))
-    small_days = est.where((F.col("_d") < small) | (F.col("_m") < small)).select("day")
-    exact = raw.join(small_days, "day", "left_semi").groupBy("day").agg(
-        F.count_distinct("device_id").alias("_xd"), F.count_distinct("msg_id").alias("_xm"))
-    j = est.join(exact, "day", "left")
-    return j.select("day", F.coalesce("_xd", "_d").alias("approx_devices"), F.coalesce("_xm", "_m").alias("approx_msgs"))
+    count = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)), F.lit(0))
+    return raw.groupBy("day").agg(count("device_id").alias("approx_devices"), count("msg_id").alias("approx_msgs"))
 
 
 def last_reading_per_meter(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tablekit.operators.sets import membership
 from tablekit.plans.common import USABLE_MESSAGES_SQL, messages
 from tablekit.plans.exports import EXPORT_ROWS_SQL, exports
 from tablekit.session import new_work_dir
-from tablekit.sources.tables import read_table, write_table
+from tablekit.sources.tables import read_or_empty, read_table, write_table
 from tablekit.sources.workbooks import (
     READING_COLUMNS, header_cells, header_rows, quarantined_rows, unreadable_files, workbook_readings,
 )
@@ -147,10 +147,7 @@ class IncrementalWorkbookLoader:
         self.manifest = os.path.join(root, "loaded")
 
     def loaded(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.manifest)
-        except Exception:
-            return self.spark.createDataFrame([], "file_id bigint, batch long")
+        return read_or_empty(self.spark, self.manifest, "file_id bigint, batch long")
 
     def _next_batch(self) -> int:
         row = self.loaded().agg(F.max("batch")).first()
@@ -186,10 +183,9 @@ class IncrementalWorkbookLoader:
 
     def table(self) -> DataFrame:
         latest = self.loaded().groupBy("file_id").agg(F.max("batch").alias("batch"))
-        try:
-            data = self.spark.read.parquet(self.batches)
-        except Exception:
+        if latest.isEmpty():
             return self.spark.createDataFrame([], workbook_readings_schema(self.spark))
+        data = self.spark.read.parquet(self.batches)
         return data.join(latest, ["file_id", "batch"], "left_semi").select(*READING_COLUMNS)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tablekit.functions.time import micros_between
 
@@ -21,6 +22,19 @@ def read_table(spark: SparkSession, base: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files with a known schema; no rows where ``path`` does not exist yet.
+
+    Any other fault is raised, so damaged state never passes for a fresh start.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet",
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Parquet or ORC files (with partition discovery), optionally projected."""
@@ -33,8 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header
     """Delimited text with a fixed schema.
 
     ``on_bad``: 'fail' raises on a malformed row, 'drop' drops it, 'flag' keeps it with its raw
-    text in ``_corrupt_record``.  Every token in ``na_values`` reads as NULL in string columns.
+    text in ``_corrupt_record``.  Every token in ``na_values`` reads as NULL, in columns of any type.
     """
+    if na_values:
+        return _typed_csv(spark, path, schema, {"sep": sep, "header": header, "encoding": encoding, "escape": '"', "multiLine": True},
+                          [t.lower() for t in na_values], on_bad)
     mode = {"fail": "FAILFAST", "drop": "DROPMALFORMED", "flag": "PERMISSIVE"}[on_bad]
     reader = spark.read.option("sep", sep).option("header", header).option("encoding", encoding) \
         .option("mode", mode).option("multiLine", True).option("escape", '"')
@@ -42,14 +59,27 @@ def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header
     if on_bad == "flag":
         ddl = f"{schema}, _corrupt_record string"
         reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    df = reader.schema(ddl).csv(path)
-    if na_values:
-        tokens = [t.lower() for t in na_values]
-        df = df.select(*[
-            F.when(~F.lower(F.trim(F.col(f.name))).isin(tokens), F.col(f.name)).alias(f.name)
-            if f.dataType.simpleString() == "string" and f.name != "_corrupt_record" else F.col(f.name)
-            for f in df.schema.fields])
-    return df
+    return reader.schema(ddl).csv(path)
+
+
+def _typed_csv(spark: SparkSession, path: str, schema: str, options: dict, tokens: list[str], on_bad: str) -> DataFrame:
+    """Read every column as text, drop the missing-value tokens, then cast."""
+    fields = spark.createDataFrame([], schema).schema.fields
+    text = T.StructType([*(T.StructField(f.name, T.StringType()) for f in fields), T.StructField("_corrupt_record", T.StringType())])
+    raw = spark.read.options(**options).option("columnNameOfCorruptRecord", "_corrupt_record").schema(text).csv(path)
+    known = {f.name: F.when(~F.lower(F.trim(F.col(f.name))).isin(tokens), F.col(f.name)) for f in fields}
+    typed = {f.name: known[f.name] if f.dataType == T.StringType() else F.trim(known[f.name]).try_cast(f.dataType) for f in fields}
+    wrong = F.col("_corrupt_record").isNotNull()
+    for f in fields:
+        wrong = wrong | (known[f.name].isNotNull() & typed[f.name].isNull())
+    line = F.coalesce("_corrupt_record", F.concat_ws(options["sep"], *[F.coalesce(f.name, F.lit("")) for f in fields]))
+    rows = raw.select(*[c.alias(n) for n, c in typed.items()], F.when(wrong, line).alias("_corrupt_record"))
+    if on_bad == "flag":
+        return rows
+    if on_bad == "fail":
+        kept = F.when(F.col("_corrupt_record").isNull(), True).otherwise(F.raise_error(F.concat(F.lit("malformed row: "), "_corrupt_record")).cast("boolean"))
+        return rows.where(kept).drop("_corrupt_record")
+    return rows.where("_corrupt_record is null").drop("_corrupt_record")
 
 
 def read_json(spark: SparkSession, path: str, schema: str, lines: bool = True) -> DataFrame:
