@@ -31,8 +31,9 @@ _HEAD = struct.Struct("<IIII")  # ids, lanes, words, checksum
 class PieceIds(dict):
     """Ids of the blank-separated pieces of texts, as bytes, remembered.
 
-    Tokens never reach across a single blank between other characters, so the pieces can be encoded
-    one by one.  A piece that begins or ends with white space has no entry of its own (None).
+    In a byte-level vocabulary a blank between other characters always starts a token, so new pieces
+    are encoded together and told apart by these tokens.  A piece that begins or ends with white
+    space has no entry of its own (None).
     """
 
     def __init__(self, path: str, limit: int = 600_000):
@@ -40,7 +41,10 @@ class PieceIds(dict):
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.kind = id_type(self.tokenizer.get_vocab_size())
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = id_type(len(vocabulary))
+        self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.blank_first[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a blank
 
     def learn(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self]
@@ -50,10 +54,10 @@ class PieceIds(dict):
         safe = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
         self.update(dict.fromkeys(set(new).difference(safe)))
         if safe:
-            coded = self.tokenizer.encode([f" {p}" for p in safe], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, self.kind).tobytes()
-            ends = np.cumsum(np.bincount(np.array(coded.word_ids), minlength=len(safe))) * self.kind.itemsize
-            self.update(zip(safe, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(safe)], add_special_tokens=False)[0].ids, self.kind)
+            starts = (np.flatnonzero(self.blank_first[ids]) * self.kind.itemsize).tolist()
+            data = ids.tobytes()
+            self.update(zip(safe, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)])), strict=True))
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
