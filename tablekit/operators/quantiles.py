@@ -1,76 +1,67 @@
-"""Exact and approximate quantiles per group, safe for groups larger than one task.
+"""Quantiles per group from counts of distinct values, safe for groups larger than one task.
 
-Exact quantiles use linear interpolation between the values at positions floor(q(n-1)) and
-ceil(q(n-1)) of the sorted group (pandas' and DuckDB's default).  Only those few rows are
-fetched: the target positions are mapped to (partition, local row number) through the small
-run table of :func:`tablekit.operators.positions.numbered_runs`, so no group is ever collected.
+Rows are first counted per (group, value), with partial counts on every map task, so neither a busy
+group nor a frequent value reaches the shuffle as raw rows.  The distinct values are then spread in
+order over range partitions; the totals of a group's earlier partitions turn local running counts
+into the ranks that each value covers, and a quantile is the value that covers its rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from tablekit.operators.positions import null_safe_join, numbered_runs
+from tablekit.operators.positions import null_safe_join
+from tablekit.session import checkpoint_root
 
 
-def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, count_name: str | None = "n") -> DataFrame:
-    """One row per group with non-null ``col``: the group size and one column per quantile."""
+def ranked_values(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-null values ``_v`` of each group with the 0-based ranks that they cover,
+    ``_first`` to before ``_end``, and the group's size ``_total``."""
     by = list(by)
+    counts = df.select(*by, F.col(col).alias("_v")).where(F.col("_v").isNotNull()) \
+        .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    # Range bounds are sampled, so the partition of a value is settled once by writing it down.
+    placed = counts.repartitionByRange(partitions, *by, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part", *by).agg(F.sum("_n").alias("_rows")).select(
+        "_part", *by, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(*by)).alias("_total"))
+    so_far = Window.partitionBy("_part", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = null_safe_join(placed, parts, ["_part", *by]).withColumn("_end", F.col("_before") + F.sum("_n").over(so_far))
+    return ends.select(*by, "_v", (F.col("_end") - F.col("_n")).alias("_first"), "_end", "_total")
+
+
+def _quantiles(df, col, qs, by, names, count_name, interpolate) -> DataFrame:
     names = list(names or [f"q{int(round(q * 100))}" for q in qs])
-    values = df.select(*by, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    rows, runs = numbered_runs(values, by, ["_v"])
-    sizes = runs.select(*by, "_total").dropDuplicates(by) if by else runs.select("_total").limit(1)
-    spec = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(qs)])
-    h = F.col("_q.q") * (F.col("_total") - 1)
-    targets = sizes.select(*by, "_total", F.explode(spec).alias("_q")).select(
-        *by, F.col("_q.qi").alias("_qi"), F.floor(h).cast("long").alias("_lo"),
-        F.ceil(h).cast("long").alias("_hi"), (h - F.floor(h)).alias("_frac"))
-    wanted = targets.select(*by, "_qi", "_lo", "_frac", F.explode(F.array("_lo", "_hi")).alias("_tpos")) \
-        .dropDuplicates([*by, "_qi", "_tpos"])
-    located = null_safe_join(wanted, runs.select("_part", *by, "_offset", "_first", "_n"), by) \
-        .where((F.col("_tpos") >= F.col("_first") + F.col("_offset"))
-               & (F.col("_tpos") < F.col("_first") + F.col("_offset") + F.col("_n"))) \
-        .select(*by, "_qi", "_lo", "_frac", "_tpos", "_part", (F.col("_tpos") - F.col("_offset")).alias("_local"))
-    picked = null_safe_join(rows.select("_part", "_local", *by, "_v"), located, ["_part", "_local", *by])
-    per_q = picked.groupBy(*by, "_qi").agg(
-        F.max(F.when(F.col("_tpos") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.col("_v")).alias("_vhi"), F.max("_frac").alias("_frac"))
-    value = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    aggs = [F.max(F.when(F.col("_qi") == i, value)).alias(nm) for i, nm in enumerate(names)]
-    out = per_q.groupBy(*by).agg(*aggs)
-    if count_name:
-        out = null_safe_join(out, sizes.withColumnRenamed("_total", count_name), by)
-        out = out.select(*by, count_name, *names)
-    return out
+    at = lambda rank: F.max(F.when((F.col("_first") <= rank) & (rank < F.col("_end")), F.col("_v")))
+    found = [F.coalesce(F.max("_total"), F.lit(0)).alias("_size")]
+    values = []
+    for i, (q, name) in enumerate(zip(qs, names)):
+        place = F.lit(float(q)) * (F.col("_total") - 1)
+        found.append(at(F.floor(place)).alias(f"_low{i}"))
+        value = F.col(f"_low{i}")
+        if interpolate:
+            found += [at(F.ceil(place)).alias(f"_high{i}"), F.max(place - F.floor(place)).alias(f"_share{i}")]
+            value = value + F.col(f"_share{i}") * (F.col(f"_high{i}") - value)
+        values.append(value.alias(name))
+    head = [F.col("_size").alias(count_name)] if count_name else []
+    return ranked_values(df, col, by).groupBy(*by).agg(*found).select(*by, *head, *values)
+
 
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
+                    names: Sequence[str] | None = None, count_name: str | None = "n") -> DataFrame:
+    """One row per group with non-null ``col``: the group size and one column per quantile, with
+    linear interpolation between the values at ranks floor(q(n-1)) and ceil(q(n-1)).
 
-def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
-                     names: Sequence[str] | None = None, accuracy: int = 10000,
-                     count_name: str | None = "n", small: int = 1000) -> DataFrame:
-    """Quantiles that are observed values at (about) rank floor(q(n-1)) of each group.
+    Without ``by`` there is always one row, of NULL quantiles where no value is."""
+    return _quantiles(df, col, qs, by, names, count_name, interpolate=True)
 
-    Groups with more than ``small`` values use the mergeable sketch of ``percentile_approx``
-    (partial aggregation on every map task; rank error n/accuracy plus at most two ranks from its
-    rank convention).  Smaller groups, where two ranks would be a large share, take the exact
-    value at that rank from their sorted values (at most ``small`` per group).  A table of group
-    sizes routes each row to one of the two paths.
-    """
-    by = list(by)
-    names = list(names or [f"q{int(round(q * 100))}" for q in qs])
-    values = df.select(*by, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = null_safe_join(values, sizes, by)
-    big = tagged.where(F.col("_n") > small).groupBy(*by).agg(
-        F.first("_n").alias("_n"), F.percentile_approx("_v", [float(q) for q in qs], accuracy).alias("_qs"))
-    big = big.select(*by, "_n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
-    exact = tagged.where(F.col("_n") <= small).groupBy(*by).agg(
-        F.first("_n").alias("_n"), F.array_sort(F.collect_list("_v")).alias("_sorted"))
-    exact = exact.select(*by, "_n", *[
-        F.get(F.col("_sorted"), F.floor(F.lit(float(q)) * (F.col("_n") - 1)).cast("int")).alias(nm)
-        for q, nm in zip(qs, names)])
-    out = big.unionByName(exact)
-    head = [F.col("_n").alias(count_name)] if count_name else []
-    return out.select(*by, *head, *names)
+
+def observed_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
+                       names: Sequence[str] | None = None, count_name: str | None = "n") -> DataFrame:
+    """As :func:`exact_quantiles`, without interpolation: the value at rank floor(q(n-1))."""
+    return _quantiles(df, col, qs, by, names, count_name, interpolate=False)

@@ -88,29 +88,29 @@ def per_series_custom_transform(spark: SparkSession, base: str) -> DataFrame:
                        by=["site_code"], order=["hour"])
 
 
-PLAUSIBLE_READING_RANGE = (0.0, 10000.0)  # workbook readings outside this are treated as typos
-
-
-def readings_consolidate(spark: SparkSession, base: str) -> DataFrame:
+def readings_consolidate(spark: SparkSession, base: str, plausible: tuple[float, float] = (0.0, 10000.0)) -> DataFrame:
     """One hourly kWh series per site and meter from all three sources.
 
     Device hourly sums are preferred, then the latest billing export, then the mean of plausible
-    workbook readings in the hour.  ``n_sources`` tells how many sources had a value.
+    workbook readings in the hour.  ``n_sources`` tells how many sources had a value.  Workbook
+    readings outside the range ``plausible`` (kWh) are taken for typos: they don't enter the mean, but
+    ``n_implausible`` counts them, and an hour that has nothing else stays, with NULL energy.
     """
-    lo, hi = PLAUSIBLE_READING_RANGE
+    fits = F.col("reading_kwh").between(*plausible)
     dev = hourly_site_energy(messages(spark, base), ("site_code", "meter")).select(
         "site_code", "meter", "hour", F.col("kwh").alias("device_kwh"))
     exp = latest_export_hourly(exports(spark, base))
-    wb = readings(spark, base).where(F.col("reading_kwh").between(lo, hi) & F.col("site_code").isNotNull()
+    wb = readings(spark, base).where(F.col("reading_kwh").isNotNull() & F.col("site_code").isNotNull()
                                      & F.col("meter").isNotNull() & F.col("read_at").isNotNull()) \
         .groupBy("site_code", "meter", trunc_hour(F.col("read_at")).alias("hour")) \
-        .agg(F.avg("reading_kwh").alias("workbook_kwh"))
+        .agg(F.avg(F.when(fits, F.col("reading_kwh"))).alias("workbook_kwh"), F.count_if(~fits).alias("n_implausible"))
     j = dev.join(exp, ["site_code", "meter", "hour"], "full").join(wb, ["site_code", "meter", "hour"], "full")
     src = F.when(F.col("device_kwh").isNotNull(), "device").when(F.col("export_kwh").isNotNull(), "export") \
         .when(F.col("workbook_kwh").isNotNull(), "workbook")
     n = sum(F.col(c).isNotNull().cast("int") for c in ("device_kwh", "export_kwh", "workbook_kwh"))
     return j.select("site_code", "meter", "hour", F.coalesce("device_kwh", "export_kwh", "workbook_kwh").alias("kwh"),
-                    src.alias("source"), n.alias("n_sources")).where(F.col("kwh").isNotNull())
+                    src.alias("source"), n.alias("n_sources"), F.coalesce("n_implausible", F.lit(0)).alias("n_implausible")) \
+        .where(F.col("kwh").isNotNull() | (F.col("n_implausible") > 0))
 
 
 # Reference statements in DuckDB SQL.
@@ -137,12 +137,13 @@ FROM g GROUP BY site_code, grp"""
 READINGS_CONSOLIDATE_SQL = f"""WITH m AS ({USABLE_MESSAGES_SQL}), e AS ({EXPORT_ROWS_SQL}), r AS ({WORKBOOK_READINGS_SQL}),
 d AS (SELECT site_code, meter, date_trunc('hour', ts) AS hour, sum(kwh) AS device_kwh FROM m GROUP BY 1, 2, 3),
 x AS (SELECT site_code, meter, period_start AS hour, arg_max_null(kwh, (export_id, line_no)) AS export_kwh FROM e GROUP BY 1, 2, 3),
-w AS (SELECT site_code, meter, date_trunc('hour', read_at) AS hour, avg(reading_kwh) AS workbook_kwh FROM r
-      WHERE reading_kwh BETWEEN 0 AND 10000 AND site_code IS NOT NULL AND meter IS NOT NULL AND read_at IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT site_code, meter, date_trunc('hour', read_at) AS hour, avg(reading_kwh) FILTER (WHERE reading_kwh BETWEEN 0 AND 10000) AS workbook_kwh,
+             count(*) FILTER (WHERE reading_kwh NOT BETWEEN 0 AND 10000) AS n_implausible FROM r
+      WHERE reading_kwh IS NOT NULL AND site_code IS NOT NULL AND meter IS NOT NULL AND read_at IS NOT NULL GROUP BY 1, 2, 3),
 k AS (SELECT site_code, meter, hour FROM d UNION SELECT site_code, meter, hour FROM x UNION SELECT site_code, meter, hour FROM w),
-j AS (SELECT k.*, device_kwh, export_kwh, workbook_kwh FROM k LEFT JOIN d USING (site_code, meter, hour)
+j AS (SELECT k.*, device_kwh, export_kwh, workbook_kwh, coalesce(n_implausible, 0) AS n_implausible FROM k LEFT JOIN d USING (site_code, meter, hour)
       LEFT JOIN x USING (site_code, meter, hour) LEFT JOIN w USING (site_code, meter, hour))
 SELECT site_code, meter, hour, coalesce(device_kwh, export_kwh, workbook_kwh) AS kwh,
        CASE WHEN device_kwh IS NOT NULL THEN 'device' WHEN export_kwh IS NOT NULL THEN 'export' WHEN workbook_kwh IS NOT NULL THEN 'workbook' END AS source,
-       CAST((device_kwh IS NOT NULL)::INT + (export_kwh IS NOT NULL)::INT + (workbook_kwh IS NOT NULL)::INT AS INT) AS n_sources
-FROM j WHERE coalesce(device_kwh, export_kwh, workbook_kwh) IS NOT NULL"""
+       CAST((device_kwh IS NOT NULL)::INT + (export_kwh IS NOT NULL)::INT + (workbook_kwh IS NOT NULL)::INT AS INT) AS n_sources, n_implausible
+FROM j WHERE coalesce(device_kwh, export_kwh, workbook_kwh) IS NOT NULL OR n_implausible > 0"""

@@ -11,7 +11,7 @@ from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import moments
 from tablekit.operators.cleaning import clip
 from tablekit.operators.ordering import sort_slice, top_k
-from tablekit.operators.quantiles import approx_quantiles, exact_quantiles
+from tablekit.operators.quantiles import exact_quantiles, observed_quantiles
 from tablekit.plans.common import (
     MESSAGES_WITH_REGION_SQL, USABLE_MESSAGES_SQL, messages, messages_with_region, raw_messages,
 )
@@ -36,8 +36,18 @@ def site_energy_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def site_energy_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Sketch-based median and upper percentiles per site, for very large inputs."""
-    return approx_quantiles(messages(spark, base), "kwh", QUANTILES, ["site_code"], ["q50", "q90", "q99"])
+    """Median and upper percentiles per site as observed values, without interpolation."""
+    return observed_quantiles(messages(spark, base), "kwh", QUANTILES, ["site_code"], ["q50", "q90", "q99"])
+
+
+def month_close_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Energy that reached a site's month only after the month had ended, for months with any."""
+    m = messages(spark, base).where(F.col("kwh").isNotNull()).withColumn("month", month_label(F.col("ts")))
+    late = month_label(F.col("received_at")) > F.col("month")
+    kwh = lambda which: F.coalesce(F.sum(F.when(which, F.col("kwh"))), F.lit(0.0))
+    sums = m.groupBy("site_code", "month").agg(
+        kwh(~late).alias("closed_kwh"), kwh(late).alias("late_kwh"), F.sum("kwh").alias("final_kwh"), F.count_if(late).alias("n_late"))
+    return sums.where("n_late > 0").withColumn("late_share", F.when(F.col("final_kwh") > 0, F.col("late_kwh") / F.col("final_kwh")))
 
 
 def site_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -305,3 +315,10 @@ SELECT site_code, meter, min(hour) AS first_hour, max(hour) AS last_hour, count(
 FROM g GROUP BY site_code, meter"""
 
 DEVICE_MESSAGE_INGEST_SQL = USABLE_MESSAGES_SQL
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""WITH m AS (SELECT *, date_trunc('month', ts) AS start FROM ({USABLE_MESSAGES_SQL}) WHERE kwh IS NOT NULL),
+l AS (SELECT *, received_at >= start + INTERVAL 1 MONTH AS late FROM m)
+SELECT site_code, strftime(start, '%Y-%m') AS month, coalesce(sum(kwh) FILTER (WHERE NOT late), 0) AS closed_kwh,
+       sum(kwh) FILTER (WHERE late) AS late_kwh, sum(kwh) AS final_kwh, count(*) FILTER (WHERE late) AS n_late,
+       CASE WHEN sum(kwh) > 0 THEN sum(kwh) FILTER (WHERE late) / sum(kwh) END AS late_share
+FROM l GROUP BY site_code, start HAVING count(*) FILTER (WHERE late) > 0"""

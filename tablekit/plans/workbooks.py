@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablekit.functions.text import norm_code
 from tablekit.functions.time import month_label
@@ -126,6 +126,38 @@ def orphan_site_codes(spark: SparkSession, base: str) -> DataFrame:
     return counts.join(known, "site_code", "left_anti").select("source", "site_code", "n_rows")
 
 
+def meter_reading_gaps_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Which sources report each meter on each day, and the only source of meters that have just one."""
+    sources = {"workbook": readings(spark, base).select("site_code", "meter", F.col("read_at").alias("at"), F.col("reading_kwh").alias("kwh")),
+               "export": exports(spark, base).select("site_code", "meter", F.col("period_start").alias("at"), "kwh"),
+               "device": messages(spark, base).select("site_code", "meter", F.col("ts").alias("at"), "kwh")}
+    seen = None
+    for name, df in sources.items():
+        complete = df.where("site_code != '' and meter != '' and at is not null and kwh is not null")
+        part = complete.select("site_code", "meter", F.to_date("at").alias("day"), *[F.lit(name == s).alias(f"in_{s}") for s in sources])
+        seen = part if seen is None else seen.unionAll(part)
+    days = seen.groupBy("site_code", "meter", "day").agg(*[F.bool_or(f"in_{s}").alias(f"in_{s}") for s in sources])
+    meter = Window.partitionBy("site_code", "meter")  # at most one row per day
+    names = F.array_compact(F.array(*[F.when(F.bool_or(f"in_{s}").over(meter), F.lit(s)) for s in sources]))
+    return days.withColumn("_names", names).withColumn("sole_source", F.when(F.size("_names") == 1, F.get("_names", F.lit(0)))).drop("_names")
+
+
+def workbook_current_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Every workbook reading with its standing among those for the same site, meter and time.
+
+    The latest upload is ``current``; others are a ``repeat`` of its value or ``superseded`` by it.
+    Rows without a site, meter, time or value are ``incomplete``.
+    """
+    key, place = ["site_code", "meter", "read_at"], ["file_id", "sheet", "row_num"]
+    rows = readings(spark, base).select(*place, *key, "reading_kwh").join(files(spark, base).select("file_id", "uploaded_at"), "file_id", "left")
+    complete = F.coalesce(F.expr("site_code != '' and meter != '' and read_at is not null and reading_kwh is not null"), F.lit(False))
+    latest = rows.where(complete).groupBy(*key).agg(F.max(F.struct("uploaded_at", *place, "reading_kwh")).alias("_latest"))
+    status = F.when(~complete, "incomplete") \
+        .when(F.struct(*place) == F.struct(*[F.col(f"_latest.{c}") for c in place]), "current") \
+        .when(F.abs(F.col("reading_kwh") - F.col("_latest.reading_kwh")) <= 0.0005, "repeat").otherwise("superseded")
+    return rows.join(latest, key, "left").select(*place, *key, "reading_kwh", status.alias("status"))
+
+
 class IncrementalWorkbookLoader:
     """Loads workbook files batch by batch into a month-partitioned readings table.
 
@@ -286,3 +318,23 @@ u AS (SELECT 'workbook' AS source, upper(trim(site_code)) AS site_code FROM r
 SELECT source, site_code, count(*) AS n_rows FROM u
 WHERE site_code IS NOT NULL AND site_code <> '' AND site_code NOT IN (SELECT upper(trim(site_code)) FROM sites)
 GROUP BY 1, 2"""
+
+METER_READING_GAPS_BY_SOURCE_SQL = f"""WITH u AS (
+  SELECT 'workbook' AS source, site_code, meter, read_at AS taken, reading_kwh AS kwh FROM ({WORKBOOK_READINGS_SQL})
+  UNION ALL SELECT 'export', site_code, meter, period_start, kwh FROM ({EXPORT_ROWS_SQL})
+  UNION ALL SELECT 'device', site_code, meter, ts, kwh FROM ({USABLE_MESSAGES_SQL})),
+c AS (SELECT * FROM u WHERE site_code <> '' AND meter <> '' AND taken IS NOT NULL AND kwh IS NOT NULL),
+s AS (SELECT site_code, meter, CASE WHEN count(DISTINCT source) = 1 THEN min(source) END AS sole_source FROM c GROUP BY 1, 2)
+SELECT site_code, meter, CAST(taken AS DATE) AS day, bool_or(source = 'workbook') AS in_workbook, bool_or(source = 'export') AS in_export,
+       bool_or(source = 'device') AS in_device, any_value(sole_source) AS sole_source
+FROM c JOIN s USING (site_code, meter) GROUP BY 1, 2, 3"""
+
+WORKBOOK_CURRENT_READINGS_SQL = f"""WITH r AS (
+  SELECT r.*, uploaded_at, coalesce(site_code <> '' AND meter <> '' AND read_at IS NOT NULL AND reading_kwh IS NOT NULL, false) AS complete
+  FROM ({WORKBOOK_READINGS_SQL}) r JOIN sheet_files USING (file_id)),
+o AS (SELECT *, row_number() OVER w AS nth, first_value(reading_kwh) OVER w AS latest FROM r
+      WINDOW w AS (PARTITION BY complete, site_code, meter, read_at ORDER BY uploaded_at DESC, file_id DESC, sheet DESC, row_num DESC))
+SELECT file_id, sheet, row_num, site_code, meter, read_at, reading_kwh,
+       CASE WHEN NOT complete THEN 'incomplete' WHEN nth = 1 THEN 'current'
+            WHEN abs(reading_kwh - latest) <= 0.0005 THEN 'repeat' ELSE 'superseded' END AS status
+FROM o"""

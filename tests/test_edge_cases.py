@@ -13,7 +13,7 @@ from tablekit.operators.aggregates import modes, moments, safe_corr
 from tablekit.operators.charts import box_stats, histogram
 from tablekit.operators.joins import asof_intervals, asof_within, interval_table
 from tablekit.operators.positions import with_positions
-from tablekit.operators.quantiles import approx_quantiles, exact_quantiles
+from tablekit.operators.quantiles import exact_quantiles, observed_quantiles
 from tablekit.operators.windows import cumulative, fill_directional, fill_forward_limited, interpolate_time, shift
 
 T0 = datetime(2024, 1, 1)
@@ -71,7 +71,7 @@ def test_quantiles_with_ties_and_single_value(spark):
     got = {r["g"]: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.99], ["g"]).collect()}
     assert set(got) == {"a", "b"}
     assert got["a"]["q50"] == 5.0 and got["b"]["q99"] == 2.0
-    approx = {r["g"]: r for r in approx_quantiles(df, "v", [0.5], ["g"]).collect()}
+    approx = {r["g"]: r for r in observed_quantiles(df, "v", [0.5], ["g"]).collect()}
     assert approx["a"]["q50"] == 5.0
 
 
@@ -120,3 +120,15 @@ def test_time_helpers_ignore_the_session_zone(spark):
     r = df.select(micros_between(F.col("a"), F.col("b")).alias("d"), trunc_hour(F.col("b")).alias("h"),
                   month_label(F.col("b")).alias("m")).first()
     assert r["d"] == 40 * 60 * 1_000_000 and r["h"] == datetime(2023, 3, 12, 2, 0) and r["m"] == "2023-03"
+
+
+def test_quantiles_where_most_rows_share_one_value(spark):
+    df = spark.range(5000).select(F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(7).cast("double").alias("v"))
+    values = sorted(r["v"] for r in df.collect())
+    got = exact_quantiles(df, "v", [0.001, 0.5, 0.995]).first()
+    for name, q in (("q0", 0.001), ("q50", 0.5), ("q100", 0.995)):
+        at = q * (len(values) - 1)
+        low, high = values[math.floor(at)], values[math.ceil(at)]
+        assert math.isclose(got[name], low + (at - math.floor(at)) * (high - low))
+    assert observed_quantiles(df, "v", [0.995], names=["x"]).first()["x"] == values[int(0.995 * 4999)]
+    assert exact_quantiles(df.where("v < 0"), "v", [0.5]).first().asDict() == {"n": 0, "q50": None}
