@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.operators.charts import box_stats, category_shares, downsample_line, histogram, kernel_density, scatter_grid
 from tablekit.plans.common import (
-    MESSAGES_WITH_REGION_SQL, USABLE_MESSAGES_SQL, hourly_site_energy, messages, messages_with_region, weather,
+    MESSAGES_WITH_REGION_SQL, USABLE_MESSAGES_SQL, hourly_site_energy, messages, messages_with_region, weather, with_region,
 )
 from tablekit.plans.series import TEMP_ENERGY_PAIRS_SQL, temp_energy_pairs
 
@@ -37,7 +37,8 @@ def temp_density(spark: SparkSession, base: str) -> DataFrame:
 
 def region_energy_shares(spark: SparkSession, base: str, top: int = 8) -> DataFrame:
     """Top regions by energy plus an 'other' slice, with shares and stack offsets."""
-    totals = messages_with_region(spark, base).groupBy("region").agg(F.sum("kwh").alias("kwh"))
+    energy = messages(spark, base).groupBy("site_code").agg(F.sum("kwh").alias("kwh"))
+    totals = with_region(spark, base, energy).groupBy("region").agg(F.sum("kwh").alias("kwh"))
     return category_shares(totals, "region", "kwh", top)
 
 

@@ -47,10 +47,19 @@ def site_lookup(spark: SparkSession, base: str) -> DataFrame:
     ).select("site_code", "_s.site_id", "_s.station_id", "_s.region")
 
 
+def with_region(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (by site_code) whose site has a canonical region, with that ``region``.
+
+    Join totals per site rather than messages where possible: a busy site then meets the join as
+    a few rows.
+    """
+    sites = site_lookup(spark, base).where(F.col("region").isNotNull()).select("site_code", "region")
+    return rows.join(sites, "site_code", "inner")
+
+
 def messages_with_region(spark: SparkSession, base: str) -> DataFrame:
     """Usable messages whose site has a canonical region, with that ``region``."""
-    sites = site_lookup(spark, base).where(F.col("region").isNotNull()).select("site_code", "region")
-    return messages(spark, base).join(sites, "site_code", "inner")
+    return with_region(spark, base, messages(spark, base))
 
 
 def weather(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:

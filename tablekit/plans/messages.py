@@ -13,7 +13,7 @@ from tablekit.operators.cleaning import clip
 from tablekit.operators.ordering import sort_slice, top_k
 from tablekit.operators.quantiles import exact_quantiles, observed_quantiles
 from tablekit.plans.common import (
-    MESSAGES_WITH_REGION_SQL, USABLE_MESSAGES_SQL, messages, messages_with_region, raw_messages,
+    MESSAGES_WITH_REGION_SQL, USABLE_MESSAGES_SQL, messages, messages_with_region, raw_messages, with_region,
 )
 from tablekit.sources.tables import read_table
 
@@ -82,8 +82,8 @@ def last_reading_per_meter(spark: SparkSession, base: str) -> DataFrame:
 
 def site_share_of_region(spark: SparkSession, base: str) -> DataFrame:
     """Each site's share of its region's energy and its z-score among the region's sites."""
-    site = messages_with_region(spark, base).groupBy("site_code", "region") \
-        .agg(F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("site_kwh"))
+    energy = messages(spark, base).groupBy("site_code").agg(F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("site_kwh"))
+    site = with_region(spark, base, energy)
     region = site.groupBy("region").agg(F.sum("site_kwh").alias("_total"), F.avg("site_kwh").alias("_mean"),
                                          F.stddev_samp("site_kwh").alias("_std"))
     j = site.join(region, "region")
