@@ -103,6 +103,18 @@ def test_components_of_paths_and_stars(spark):
     assert got == {i: c for i, c in want.items() if i != c}
 
 
+def test_components_whatever_the_order_of_ids(spark):
+    rng = np.random.default_rng(11)
+    edges = [(5, 3), (6, 5), (6, 1)]
+    for first, size, many in ((100, 60, 0), (200, 80, 60), (300, 80, 100), (400, 300, 290)):
+        ids = first * 10 + rng.permutation(size)
+        ends = rng.integers(0, size, (many, 2)) if many else np.stack([np.arange(size - 1), np.arange(1, size)], axis=1)
+        edges += [(int(ids[a]), int(ids[b])) for a, b in ends]
+    got = {r.id: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    want = smallest_reachable({i for e in edges for i in e}, edges)
+    assert got == {i: c for i, c in want.items() if i != c}
+
+
 @pytest.mark.parametrize("length", [20, 400])
 def test_repeats_byte_by_byte(docs, rows, length):
     texts = {d: (t or "").encode() for d, t, *_ in rows}
