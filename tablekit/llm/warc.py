@@ -78,11 +78,11 @@ class _Source:
     def __init__(self, file: pa.NativeFile):
         self.file, self.at, self.data = file, 0, b""
 
-    def get(self, start: int, size: int = _READ) -> bytes:
-        """At least one byte from ``start`` on unless the file ends there; up to about ``size``."""
-        if not self.at <= start < self.at + len(self.data):
+    def get(self, start: int, least: int = 1) -> bytes:
+        """At least ``least`` bytes from ``start`` on unless the file ends before; up to about ``_READ``."""
+        if not self.at <= start <= self.at + len(self.data) - least:
             self.file.seek(start)
-            self.at, self.data = start, self.file.read(size)
+            self.at, self.data = start, self.file.read(_READ)
         return self.data[start - self.at:]
 
 
@@ -100,24 +100,21 @@ def _unpack(source: _Source, start: int) -> tuple[bytes, int] | None:
                 return None
     except zlib.error:
         return None
-    return b"".join(parts), at
+    raw = b"".join(parts)
+    return (raw, at) if raw.startswith(b"WARC/") else None
 
 
 def records(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     """Records of an archive that start in the bytes from ``start`` to before ``end``."""
     source, at = _Source(file), start
     while at < end:
-        data = source.get(at)
-        if not data:
+        data = source.get(at, len(MAGIC))
+        if len(data) < len(MAGIC):
             return
         if not data.startswith(MAGIC):
             found = data.find(MAGIC)
             # A mark may lie across the end of what was read.
-            at += found if found >= 0 else max(1, len(data) - len(MAGIC) + 1)
-            if found < 0 and len(data) < len(MAGIC):
-                source.at, source.data = 0, b""
-                if len(source.get(at)) < len(MAGIC):
-                    return
+            at += found if found >= 0 else len(data) - len(MAGIC) + 1
             continue
         member = _unpack(source, at)
         if member is None:

@@ -1,5 +1,7 @@
 """Mixing, packing, archives and token files."""
 
+import gzip
+import io
 import math
 import os
 import zlib
@@ -98,6 +100,28 @@ def test_archives_round_trip(spark, pages, split):
     assert all(r.payload == want[p] and r.record_type == "response" for p, r in got.items() if p != 1)
 
 
+class ShortReads(io.BytesIO):
+    """A file that hands out at most ``step`` bytes at a time."""
+
+    def __init__(self, data: bytes, step: int):
+        super().__init__(data)
+        self.step = step
+
+    def read(self, size: int = -1) -> bytes:
+        return super().read(self.step)
+
+
+@pytest.mark.parametrize("step", [3, 64, 101, 1000])
+def test_records_at_every_place_of_a_read_buffer(step):
+    raw = [warc.record(i, "u", b"x" * (i % 7), None, "1970-01-01T00:00:00Z") for i in range(300)]
+    members = [gzip.compress(r, mtime=0) for r in raw]
+    data = b"".join(members)
+    assert list(warc.records(ShortReads(data, step), 0, len(data))) == raw
+    # From inside the first record, the search for the next one crosses the ends of buffers too.
+    for start in range(1, len(members[0])):
+        assert next(warc.records(ShortReads(data, step), start, len(data))) == raw[1]
+
+
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
