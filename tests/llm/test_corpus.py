@@ -74,6 +74,13 @@ def test_pack(docs, rows):
         assert " ".join(p or "" for p in pieces).encode().split() == (text or "").encode().split()
 
 
+def test_packed_texts_of_rows_that_share_doc_id_and_source(spark):
+    data = [(None, "a b c", "s"), (None, "d e", "s"), (None, "f", None), (1, "g h", "s"), (1, "i j k l", "s"), (1, "g h", "s"), (1, None, "s")]
+    got = packing.packed_texts(spark.createDataFrame(data, "doc_id long, text string, source string"), room=3).collect()
+    want = [(None, "a b c"), (None, "d e"), (None, "f"), (1, "g h"), (1, "g h"), (1, "i j k"), (1, "l"), (1, None)]
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == sorted((d or 0, t or "") for d, t in want)
+
+
 def test_best_fit_takes_the_tightest_place():
     placed = packing.best_fit([60, 50, 40, 40, 10], [0, 1, 2, 3, 4], [-1, -1, 0, 0, 0], 100, 1)
     assert placed == [(0, 0), (1, 0), (0, 60), (1, 50), (2, 0)]
