@@ -13,8 +13,13 @@ from tablekit.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep documents in one of the labelled languages; those without any letter go."""
+    """Keep documents in one of the labelled languages; those without any letter go.
+
+    Where no label says what the languages are, every document with a letter stays.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.predict(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablekit.llm import fingerprints, language, privacy
 
 # Addresses and numbers are invented for these tests.
@@ -101,6 +102,13 @@ def test_language_of_held_out_texts(spark, base):
     assert right >= 0.97 * every
 
 
+def test_documents_without_labels_stay(spark, docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, t, *_ in rows if any(map(str.isalpha, t or "")))
+
+
 def test_language_of_odd_texts(docs):
     model = language.train(docs)
     got = {(r.text, r.lang_pred, r.score) for r in language.predict(docs, model).select("text", "lang_pred", "score").collect()}
