@@ -86,6 +86,12 @@ def test_best_fit_takes_the_tightest_place():
     assert placed == [(0, 0), (1, 0), (0, 60), (1, 50), (2, 0)]
 
 
+def test_best_fit_tells_many_clusters_and_sources_apart():
+    n = 1000
+    assert packing.best_fit([1] * n, [0] * n, list(range(n)), n, n) == [(0, i) for i in range(n)]
+    assert packing.best_fit([1] * n, list(range(n)), [-1] * n, n, 1) == [(0, i) for i in range(n)]
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     # Invented pages; one payload holds the bytes that start a gzip member.
