@@ -2,8 +2,8 @@
 
 A run of five words is kept as an anchor if, of the word pairs inside it, the one with the smallest
 hash is the first or the last.  That depends on the five words alone, so a passage gives the same
-anchors wherever it stands.  A fingerprint holds the smallest hashes among a text's anchors, which
-makes two fingerprints comparable: the shared part estimates how much of the two texts is the same.
+anchors wherever it stands.  A fingerprint holds all anchors of a text in order, each with its place,
+so the anchors that two fingerprints share say how much of the two texts is the same, and where.
 """
 
 from __future__ import annotations
@@ -12,46 +12,45 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tablekit.llm.common import let
 
-SIZE = 128  # hashes in a fingerprint
 _RUN = 5
-_HASH_RANGE = 1 << 32
 
 
-def anchors(text: Column) -> Column:
-    """Hashes of the closed syncmers of five words in ``text``; shorter texts count as one run."""
+def fingerprint(text: Column) -> Column:
+    """All closed syncmers of five words in ``text``, in order: (hash, at), ``at`` being the words
+    before it.  Texts without any, and shorter ones, count as one run."""
     words = F.split(F.lower(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))), r"[\x20\x09-\x0D]+")
     word_hashes = F.transform(words, lambda w: F.xxhash64(w))
 
+    def anchor(value: Column, at: Column) -> Column:
+        return F.struct(value.alias("hash"), at.alias("at"))
+
     def closed(pairs: Column) -> Column:
         def run(first: Column, i: Column) -> Column:
             last = F.get(pairs, i + 3)
             inner = F.least(F.get(pairs, i + 1), F.get(pairs, i + 2))
-            return F.when(F.least(first, last) <= inner, F.pmod(F.xxhash64(first, F.get(pairs, i + 2), last), F.lit(_HASH_RANGE)))
-        return F.transform(F.slice(pairs, 1, F.size(pairs) - 3), run)
+            return F.when(F.least(first, last) <= inner, anchor(F.xxhash64(first, F.get(pairs, i + 2), last), i))
+        return F.array_compact(F.transform(F.slice(pairs, 1, F.size(pairs) - 3), run))
 
     def of_hashes(hashes: Column) -> Column:
         pairs = F.transform(F.slice(hashes, 1, F.size(hashes) - 1), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
-        whole = F.array(F.pmod(F.xxhash64(hashes), F.lit(_HASH_RANGE)))
-        return F.when(F.size(hashes) < _RUN, whole).otherwise(let(pairs, closed))
+        whole = F.array(anchor(F.xxhash64(hashes), F.lit(0)))
+        return F.when(F.size(hashes) < _RUN, whole).otherwise(
+            let(let(pairs, closed), lambda found: F.when(F.size(found) > 0, found).otherwise(whole)))
 
     return let(word_hashes, of_hashes)
 
 
-def fingerprint(text: Column) -> Column:
-    """The smallest distinct anchor hashes of ``text``, ascending (at most ``SIZE``)."""
-    return F.slice(F.sort_array(F.array_compact(F.array_distinct(anchors(text)))), 1, SIZE)
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the smallest hashes of two fingerprints together that both hold, from 0 to 1."""
-    joint = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), joint))
-    return F.coalesce(F.try_divide(common.cast("double"), F.size(joint)), F.lit(1.0))
+    """Share of the different anchor hashes of two fingerprints that both hold, from 0 to 1."""
+    def share(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["a"], sets["b"]))
+        return common / (F.size(sets["a"]) + F.size(sets["b"]) - common)
+    return let(F.struct(F.array_distinct(a["hash"]).alias("a"), F.array_distinct(b["hash"]).alias("b")), share)
 
 
-def as_text(hashes: Column) -> Column:
-    """A fingerprint as text: eight hex digits a hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+def as_text(marks: Column) -> Column:
+    """A fingerprint as text: 16 hex digits of hash, a colon and the place of each anchor, joined by commas."""
+    return F.array_join(F.transform(marks, lambda m: F.concat(F.lower(F.lpad(F.hex(m["hash"]), 16, "0")), F.lit(":"), m["at"])), ",")
 
 
 def with_next(docs: DataFrame, columns: list[str], cell_rows: int = 2000) -> DataFrame:
@@ -94,15 +93,17 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     start of the next document by descending doc_id (all of it if it is shorter; the last document
     is followed by the first).  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next``.  A NULL text counts as empty; repeated rows are
-    documents of their own; texts of fewer than five words have one anchor for the whole.
+    documents of their own; texts without a closed syncmer have one anchor for the whole.
     """
-    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", fingerprint(F.col("text")))
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = with_next(own, ["text", "mark"]).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "mark", "next_mark",
+    # Fingerprints take more room than their texts, so only the texts move.
+    edited = with_next(own, ["text"]).select(
+        "doc_id", "text", "next_text",
         F.concat(F.left("text", F.length("text") - half), F.left("next_text", half)).alias("edited"))
-    marked = edited.select("*", fingerprint(F.col("edited")).alias("edited_mark"))
+    marked = edited.select("*", *[fingerprint(F.col(text)).alias(mark) for text, mark in (
+        ("text", "mark"), ("next_text", "next_mark"), ("edited", "edited_mark"))])
     return marked.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("mark")).alias("fingerprint"),
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("mark")).alias("fingerprint"),
         as_text(F.col("edited_mark")).alias("edited_fingerprint"), likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
         likeness(F.col("mark"), F.col("next_mark")).alias("near_next"))

@@ -80,6 +80,21 @@ def test_fingerprints(docs, rows):
     assert 0.15 < sum(long) / len(long) < 0.6
 
 
+def test_fingerprints_hold_every_anchor_and_its_place(spark):
+    words = [f"w{i * i % 7919}" for i in range(6000)]
+    shared = words[3000:3040]
+    other = [f"v{i}" for i in range(6000)]
+    data = [(2, " ".join(words)), (1, " ".join(other[:100] + shared + other[100:]))]
+    got = {r.doc_id: r for r in fingerprints.fingerprints(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    long, short = ([a.split(":") for a in got[d].fingerprint.split(",")] for d in (2, 1))
+    assert [int(at) for _, at in long] == sorted({int(at) for _, at in long}) and len(long) > 2000
+    places = {h: int(at) for h, at in long}
+    both = [(places[h], int(at)) for h, at in short if h in places]
+    assert len(both) >= 5 and all(a - b == 2900 for a, b in both)
+    a, b = {h for h, _ in long}, {h for h, _ in short}
+    assert got[2].near_next == len(a & b) / len(a | b) > 0
+
+
 def test_small_cells_give_the_same_neighbours(docs):
     pairs = lambda n: {(r.doc_id, r.next_doc_id) for r in fingerprints.with_next(docs.select("doc_id", "text"), ["doc_id"], n).collect()}
     ids = sorted((r.doc_id for r in docs.collect()), reverse=True)
