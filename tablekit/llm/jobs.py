@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablekit.llm import exact, fingerprints, language, mixing, packing, privacy, repeats, similar, tokens, warc
+from tablekit.llm import counting, exact, fingerprints, language, mixing, packing, privacy, repeats, similar, tokens, warc
 from tablekit.session import new_work_dir
 from tablekit.sources.tables import read_table
 
@@ -64,3 +64,9 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place of every piece of a document in training sequences of 2048 words."""
     return packing.pack(read_table(spark, base, "documents"))
+
+
+def token_counts(spark: SparkSession, base: str, limit: int = 512) -> DataFrame:
+    """Tokens of every document, and which ones exceed ``limit``."""
+    counts = counting.count_tokens(read_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
