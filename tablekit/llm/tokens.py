@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tablekit.llm.common import file_system, part_name, stored
+from tablekit.llm.vocabulary import encoding
 from tablekit.session import new_work_dir
 
 BITS = 20  # frequencies add up to 2^BITS
@@ -28,51 +29,6 @@ _LOW = np.uint64(1 << 31)
 _HEAD = struct.Struct("<IIII")  # ids, lanes, words, checksum
 
 
-class PieceIds(dict):
-    """Ids of the blank-separated pieces of texts, as bytes, remembered.
-
-    In a byte-level vocabulary a blank between other characters always starts a token, so new pieces
-    are encoded together and told apart by these tokens.  A piece that begins or ends with white
-    space has no entry of its own (None).
-    """
-
-    def __init__(self, path: str, limit: int = 600_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        vocabulary = self.tokenizer.get_vocab()
-        self.kind = id_type(len(vocabulary))
-        self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.blank_first[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a blank
-
-    def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(pieces)
-        safe = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        self.update(dict.fromkeys(set(new).difference(safe)))
-        if safe:
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(safe)], add_special_tokens=False)[0].ids, self.kind)
-            starts = (np.flatnonzero(self.blank_first[ids]) * self.kind.itemsize).tolist()
-            data = ids.tobytes()
-            self.update(zip(safe, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)])), strict=True))
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [t.split(" ") for t in texts]
-        self.learn(set(itertools.chain.from_iterable(c[1:] for c in cut)))
-        found = []
-        for text, pieces in zip(texts, cut):
-            rest = list(map(self.get, pieces[1:]))
-            plain = None not in rest and not pieces[0][-1:].isspace() and (pieces[0] or not rest)
-            found.append(self.whole(pieces[0]) + b"".join(rest) if plain else self.whole(text))
-        return found
-
-
 def id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
@@ -80,11 +36,11 @@ def id_type(vocabulary: int) -> np.dtype:
 def tokenized(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """(doc_id, ids): the token ids of every whole text and ``end_id``, as little-endian integers."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceIds(path)
-        end = np.array([end_id], pieces.kind).tobytes()
+        coder = encoding(path)
+        kind = id_type(coder.n_vocab)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                ids = [x + end for x in pieces.encode([t or "" for t in part.column("text").to_pylist()])]
+                ids = [np.array([*coder.encode(t or "", allowed_special="all"), end_id], kind).tobytes() for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
@@ -240,11 +196,9 @@ def token_summary(docs: DataFrame, path: str, end_id: int = 2, folder: str | Non
     ``doc_id, start, n_tokens`` (with the end id) and ``ids_crc32`` of its ids as 32-bit integers.
     A NULL text is empty; NULL doc_ids come first; repeated rows are documents of their own.
     """
-    from tokenizers import Tokenizer
-
     folder = folder or new_work_dir(docs.sparkSession, "tokens")
     ids = stored(tokenized(docs, path, end_id), "token-ids")
-    table = frequencies(ids, Tokenizer.from_file(path).get_vocab_size())
+    table = frequencies(ids, encoding(path).n_vocab)
     files = write_tokens(ids, folder, table, ids.count() // file_docs + 1)
     kind = id_type(len(table))
 
