@@ -48,7 +48,8 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes or more that occur twice."""
-    return repeats.without_repeats(read_table(spark, base, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    rest = repeats.without_repeats(read_table(spark, base, "documents"))
+    return rest.withColumn("kept_sha256", F.sha2("kept", 256)).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -6,18 +6,19 @@ character n-grams: the longest length at which any of them is known decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tablekit.llm.common import stored
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+WORD = r"[\p{L}\p{M}]+"  # letters with their accents and vowel signs, in training and prediction alike
+LETTERS = regex.compile(WORD)
 MAX_GRAM = 4
 _CACHE = 300_000  # scores of unseen words that a task keeps
 _STEP = 100_000  # words of a text that are scored at a time
@@ -36,14 +37,15 @@ class LanguageModel:
 def train(docs: DataFrame, sample_docs: int = 10_000, min_count: int = 2) -> LanguageModel:
     """Fit on the labelled rows of ``docs`` (doc_id, text, lang).
 
-    At most about ``sample_docs`` documents are used, chosen by a hash of their doc_id; this also
-    bounds the model that each task gets.  Words seen fewer than ``min_count`` times only count
+    At most about ``sample_docs`` documents are used, the same number of each language where it has
+    as many, chosen by a hash of their doc_id; this also bounds the model that each task gets.  Words seen fewer than ``min_count`` times only count
     towards n-grams.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    share = min(1.0, sample_docs / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    each = sample_docs / max(1, sizes.count())
+    chosen = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 30)) < F.lit(each * (1 << 30)) / F.col("docs"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     counts = stored(chosen.select("lang", F.explode(words).alias("item")).groupBy("lang", "item").agg(F.count(F.lit(1)).alias("n")), "language-words")
     edged = F.concat(F.lit("<"), F.col("item"), F.lit(">"))
     grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.length("item") + 3 - k, F.lit(1))), lambda i, k=k: F.substring(edged, i, F.lit(k)))

@@ -11,6 +11,8 @@ Everything is built from Spark's own expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tablekit.llm.common import let, stored
@@ -27,8 +29,7 @@ KINDS = [*PATTERNS, "term"]
 _NEEDS = {"email": "@", "phone": "+", "ip": "."}  # texts without this character have no such span
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"[\p{L}\p{M}]+"
-NEAR_CHARS = 60  # text kept on either side of a span to look for terms
-NEAR_TERMS = 5
+NEAR_TERMS = 5  # on either side of a span
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -45,6 +46,13 @@ def _valid(kind: Column, match: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(10, 15)).otherwise(True))
 
 
+def _nearest(gap: Column, side: Callable[[Column, Column], Column]) -> Column:
+    """The end of ``gap`` that holds its nearest terms, whole ones; mostly a few characters will do."""
+    part = lambda n: side(gap, F.lit(n))
+    enough = lambda n: (F.length(gap) <= n) | (F.regexp_count(part(n), F.lit(TERM)) > NEAR_TERMS)
+    return F.when(enough(60), part(60)).when(enough(3000), part(3000)).otherwise(gap)
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Matches of one kind in order: (kind, gap, match, before, after), gap being the characters
     since the match before and before/after the neighbouring text."""
@@ -53,7 +61,7 @@ def _matches(text: Column, kind: str) -> Column:
     def of_gaps(gaps: Column) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(
             F.lit(kind).alias("kind"), i.alias("nth"), F.length(F.get(gaps, i)).alias("gap"), m.alias("match"),
-            F.right(F.get(gaps, i), F.lit(NEAR_CHARS)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(NEAR_CHARS)).alias("after")))
+            _nearest(F.get(gaps, i), F.right).alias("before"), _nearest(F.get(gaps, i + 1), F.left).alias("after")))
 
     found = let(F.split(text, pattern, -1), of_gaps)
     return F.when(F.contains(text, F.lit(_NEEDS[kind])), found) if kind in _NEEDS else found
@@ -82,26 +90,26 @@ def base_spans(docs: DataFrame) -> DataFrame:
 _MATCHES = "array<struct<kind:string,nth:int,gap:int,match:string,before:string,after:string>>"
 
 
-def revealing_terms(docs: DataFrame, spans: DataFrame, threshold: float = 0.8, min_contexts: int = 3) -> DataFrame:
+def revealing_terms(docs: DataFrame, spans: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Terms that disclose a protected entity: (term, disclosure).
 
-    An entity is a distinct base match; ``disclosure`` is the share of all of a term's occurrences
-    in the corpus that lie within five terms of one entity, an estimate of P(entity | term).
-    Terms need ``min_contexts`` different surroundings, so copies of one text are no evidence.
+    An entity is a distinct base match.  The share of a term's occurrences in the corpus that lie within
+    five terms of one entity estimates P(entity | term).  ``disclosure`` is that share times (c + 1) /
+    (c + 2), where c is the number of different surroundings they have: the less a term was seen,
+    the less its share proves, and copies of one text prove no more than the text.
     """
     words = lambda side: F.regexp_extract_all(F.lower(side), F.lit(TERM), F.lit(0))
-    # The outermost word may be cut off, so it only counts where the kept text is short.
-    before = let(words(F.col("before")), lambda w: F.when(F.length("before") < NEAR_CHARS, w).otherwise(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0)))))
-    after = let(words(F.col("after")), lambda w: F.when(F.length("after") < NEAR_CHARS, w).otherwise(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0)))))
-    near = F.concat(F.slice(F.reverse(before), 1, NEAR_TERMS), F.slice(after, 1, NEAR_TERMS))
+    near = F.concat(F.slice(F.reverse(words("before")), 1, NEAR_TERMS), F.slice(words("after"), 1, NEAR_TERMS))
     pairs = spans.where("kind is not null").select(
         F.lower("match").alias("entity"), F.xxhash64("before", "after").alias("context"), F.explode(near).alias("term"))
     # One row per different surroundings first: a passage copied many times then counts once.
     together = pairs.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n")).where(F.col("contexts") >= min_contexts)
-    candidates = stored(together.groupBy("term").agg(F.max("n").alias("n")), "terms-near-entities")
+        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n"))
+    proof = (F.col("contexts") + 1) / (F.col("contexts") + 2)
+    # No share is above 1, so what the surroundings alone prove too little of needs no count.
+    candidates = stored(together.where(proof >= threshold).groupBy("term").agg(F.max(F.col("n") * proof).alias("n")), "terms-near-entities")
     everywhere = _terms(docs).join(candidates.select("term"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("total"))
-    return everywhere.join(candidates, "term").select("term", F.least(F.lit(1.0), F.col("n") / F.col("total")).alias("disclosure")) \
+    return everywhere.join(candidates, "term").select("term", (F.col("n") / F.col("total")).alias("disclosure")) \
         .where(F.col("disclosure") >= threshold)
 
 

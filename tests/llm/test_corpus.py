@@ -4,12 +4,15 @@ import gzip
 import io
 import math
 import os
+import random
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tablekit.llm import mixing, packing, tokens, warc
 from tablekit.session import new_work_dir
 
@@ -174,3 +177,65 @@ def test_empty_tables(spark, docs, pages):
     assert warc.read_archives(warc.write_archives(pages.where("false"), folder), folder).count() == 0
     if os.path.exists(TOKENIZER):
         assert tokens.token_summary(none, TOKENIZER).count() == 0
+
+
+def plain_best_fit(sizes, sources, clusters, room, per_source):
+    bins, placed = [], []
+    for size, source, cluster in zip(sizes, sources, clusters):
+        fits = [(left, k) for k, (left, s, c) in enumerate(bins)
+                if left >= size and cluster not in c and (per_source is None or s.count(source) < per_source)]
+        left, k = min(fits, default=(room, len(bins)))
+        if k == len(bins):
+            bins.append([room, [], set()])
+        placed.append((k, room - left))
+        bins[k][0] -= size
+        bins[k][1].append(source)
+        bins[k][2] |= {cluster} - {-1}
+    return placed
+
+
+@pytest.mark.parametrize("per_source", [None, 1, 3])
+def test_best_fit_equals_brute_force(per_source):
+    rng = random.Random(per_source or 0)
+    for _ in range(60):
+        items = sorted(((rng.randint(1, 12), rng.randrange(3), rng.choice([-1, -1, 0, 1, 2])) for _ in range(80)), key=lambda x: (-x[0], x[2], x[1]))
+        sizes, sources, clusters = zip(*items)
+        assert packing.best_fit(sizes, sources, clusters, 30, per_source) == plain_best_fit(sizes, sources, clusters, 30, per_source)
+
+
+def test_one_source_fills_its_sequences():
+    sizes = sorted((20 + i % 90 for i in range(100_000)), reverse=True)
+    placed = packing.best_fit(sizes, [0] * len(sizes), [-1] * len(sizes), 2048, None)
+    assert sum(sizes) >= 0.98 * 2048 * len({k for k, _ in placed})
+
+
+def test_many_copies_of_few_texts_are_placed_fast():
+    n = 100_000
+    items = sorted(((20 + i % 5, i % 5) if i % 2 else (20 + i % 90, -1) for i in range(n)), key=lambda x: (-x[0], x[1]))
+    started = time.process_time()
+    packing.best_fit([s for s, _ in items], [0] * n, [c for _, c in items], 2048, None)
+    assert time.process_time() - started < 20
+
+
+def test_pipeline_stages_and_run(spark, tmp_path):
+    rng = random.Random(4)
+    text = lambda: " ".join(rng.choice(["river", "stone", "walks", "under", "green", "hills", "seven", "birds", "often", "sing"]) for _ in range(60))
+    texts = [text() for _ in range(20)]
+    near = texts[1].split()
+    near[30] = "mill"
+    texts += [texts[0].upper(), texts[0], " ".join(near), "", None, "12 34"]
+    data = [(i, t, "en", f"s{i % 2}", 5, 0.5, "y") for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(data, "doc_id long, text string, lang string, source string, n_chars int, score double, lang_pred string")
+    ids = lambda df: sorted(r.doc_id for r in df.collect())
+    kept = corpus_pipeline.known_language(spark, frame, "")
+    assert kept.columns == frame.columns and {(r.score, r.lang_pred) for r in kept.collect()} == {(0.5, "y")} and ids(kept) == list(range(23))
+    single = corpus_pipeline.without_exact_copies(spark, kept, "")
+    assert single.columns == frame.columns and ids(single) == [*range(1, 20), 21, 22]
+    apart = corpus_pipeline.without_near_copies(spark, single, "")
+    assert apart.columns == frame.columns and ids(apart) == [*range(1, 20), 21]
+    mixed = corpus_pipeline.mixed_sources(spark, apart, "")
+    assert mixed.columns == frame.columns and set(ids(mixed)) <= set(ids(apart))
+    for name, part in (("some", frame), ("none", frame.where("false"))):
+        part.write.parquet(str(tmp_path / name / "documents.parquet"))
+        packed = corpus_pipeline.run(spark, str(tmp_path / name))
+        assert set(ids(packed)) <= set(ids(apart)) and packed.isEmpty() == (name == "none")

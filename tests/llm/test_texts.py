@@ -130,3 +130,27 @@ def test_language_of_odd_texts(docs):
     for text in ("", None, " \n ", "12 34"):
         assert (text, "und", 0.0) in got
     assert all(0 <= s <= 1 for _, _, s in got)
+
+
+def test_words_are_cut_alike_in_training_and_prediction(spark):
+    text = "हिन्दी भाषा ภาษาไทยนี้ café naïve x2y"
+    cut = spark.createDataFrame([(text,)], "text string").select(F.regexp_extract_all("text", F.lit(language.WORD), F.lit(0))).first()[0]
+    assert cut == language.LETTERS.findall(text) and cut[0] == "हिन्दी" and cut[3] == "café"
+
+
+def test_a_rare_language_is_learnt(spark):
+    many = [(i, "the cat and the dog walk over the green hill", "en") for i in range(3000)]
+    few = [(5000 + i, "हिन्दी भाषा में यह एक वाक्य है", "hi") for i in range(6)]
+    model = language.train(spark.createDataFrame(many + few, "doc_id long, text string, lang string"), sample_docs=40)
+    assert model.languages == ["en", "hi"]
+    got = language.predict(spark.createDataFrame([(1, "यह भाषा"), (2, "the hill")], "doc_id long, text string"), model).collect()
+    assert [r.lang_pred for r in sorted(got)] == ["hi", "en"]
+
+
+def test_terms_beside_long_words_and_single_sights(spark):
+    long = "x" * 4000
+    texts = [f"{w} Zorblax {long} ann@ex.org {v}" for w, v in (("she", "rain"), ("he", "wind"), ("they", "sun"))] + ["only Quimby bob@ex.org"]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lambda **options: [r.n_term for r in sorted(privacy.personal_data(data, **options).collect())]
+    assert found()[0] >= 1 and found()[3] == 0
+    assert found(threshold=0.6)[3] == 2
