@@ -20,7 +20,10 @@ def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.predict(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    # The other columns travel in one, so that none of them can clash with the prediction.
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("other"))
+    known = language.predict(rows, model).where(F.col("lang_pred") != language.UNKNOWN)
+    return known.select(*["text" if c == "text" else F.col("other")[c].alias(c) for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
