@@ -9,9 +9,16 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+_YEAR_1, _YEAR_10000 = -62_135_596_800, 253_402_300_800  # in epoch seconds
+
+
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
-    """Epoch seconds (integer or fractional) as a naive UTC timestamp, microsecond precision."""
-    micros = F.round(seconds.cast("double") * F.lit(1_000_000)).cast("long")
+    """Epoch seconds (integer or fractional) as a naive UTC timestamp, microsecond precision.
+
+    Times outside the years 1 to 9999, such as epoch milliseconds, are NULL.
+    """
+    value = seconds.cast("double")
+    micros = F.round(F.when((value >= _YEAR_1) & (value < _YEAR_10000), value) * F.lit(1_000_000)).cast("long")
     return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 

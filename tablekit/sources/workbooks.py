@@ -57,7 +57,8 @@ def header_cells(cells: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _serial_to_ntz(days: Column, date_system: Column) -> Column:
-    seconds = F.round(days * F.lit(86400.0)).cast("long")
+    # Serials beyond the year 9999 of either date system, or before year 1, are no dates.
+    seconds = F.round(F.when(days.between(-690_000, 2_957_000), days) * F.lit(86400.0)).cast("long")
     origin = F.when(date_system == 1904, F.lit(DATE_ORIGINS[1904])).otherwise(F.lit(DATE_ORIGINS[1900])) \
         .cast("timestamp_ntz")
     return F.timestamp_add("SECOND", seconds, origin)
