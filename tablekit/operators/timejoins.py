@@ -104,3 +104,17 @@ def overlap_join(left: DataFrame, right: DataFrame, by: Sequence[str], start: st
     if levels["left"] and levels["right"] and levels["right"][0] < levels["left"][-1]:
         found = found.unionAll(pairs(own["left"], _cells(right, start, end, bounds, levels["left"])))
     return found
+
+
+def settled_periods(periods: DataFrame, by: Sequence[str], order: Column, start: str = "valid_from", end: str = "valid_to") -> DataFrame:
+    """``periods`` cut up so that none of a key overlap: where several do, the one highest in ``order`` counts.
+
+    A NULL start means since ever, a NULL end without end.  The cuts of a key are ordered in one task,
+    so ``periods`` should be master data, whose number per key is small.
+    """
+    by = list(by)
+    cuts = periods.select(*by, F.col(start).alias("_cut")).unionAll(periods.where(F.col(end).isNotNull()).select(*by, end)).distinct()
+    stretches = cuts.select(*by, F.col("_cut").alias(start), F.lead("_cut").over(Window.partitionBy(*by).orderBy(F.asc_nulls_first("_cut"))).alias(end))
+    ranked = periods.withColumn("_order", order)
+    best = overlap_join(stretches, ranked, by, start, end, ("_stretch", "_period")).groupBy("_stretch").agg(F.max_by("_period", "_period._order").alias("_period"))
+    return best.select(*[F.col("_stretch" if c in (start, end) else "_period")[c].alias(c) for c in periods.columns])

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["sites", "site_changes", "tariffs", "sheet_files", "sheet_cells", "export_lines",
-          "device_messages", "weather_obs"]
+          "device_messages", "weather_obs", "meters"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
