@@ -76,6 +76,17 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFr
     return df.where(as_decimal < limit)
 
 
+def sample_n(df: DataFrame, n: int, key: str, seed: str | int, by: Sequence[str] = (), name: str = "draw_no") -> DataFrame:
+    """``n`` rows of every group (all, if it has fewer), numbered from 1 in ``name``.
+
+    The draw depends on ``key`` and ``seed`` only: the rows whose md5('<seed>:<key>') starts with the
+    lowest 16 hex digits are drawn, then those with the lower ``key``.  A new row displaces one at most.
+    """
+    number = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 16)  # hex digits sort like their numbers
+    order = Window.partitionBy(*by).orderBy(number, key)
+    return df.withColumn(name, F.row_number().over(order)).where(F.col(name) <= n)
+
+
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None, how: str = "any",
                  thresh: int | None = None) -> DataFrame:
     """Rows with enough present values (NaN counts as missing in floating columns)."""
