@@ -128,11 +128,6 @@ def upsert_sites(old: DataFrame, changes: DataFrame) -> DataFrame:
     return j.where(F.col("op").isNull() | changed).select("site_id", *cols)
 
 
-def sites_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The sites table after merging the change feed (latest change per site wins)."""
-    return upsert_sites(sites(spark, base), distinct_changes(spark, base))
-
-
 def sites_history(spark: SparkSession, base: str) -> DataFrame:
     """Versioned site history with validity intervals.
 
@@ -157,7 +152,7 @@ def sites_history(spark: SparkSession, base: str) -> DataFrame:
 def site_change_diff(spark: SparkSession, base: str) -> DataFrame:
     """One row per cell the change feed alters: site, column, old and new value, status."""
     old = sites(spark, base)
-    new = sites_upsert(spark, base)
+    new = upsert_sites(old, distinct_changes(spark, base))
     o = old.select("site_id", F.lit(True).alias("_in_old"), *[F.col(c).alias(f"o_{c}") for c in CHANGED_COLUMNS])
     n = new.select("site_id", F.lit(True).alias("_in_new"), *[F.col(c).alias(f"n_{c}") for c in CHANGED_COLUMNS])
     j = o.join(n, "site_id", "full")
