@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.functions.time import month_label
 from tablekit.plans.common import USABLE_MESSAGES_SQL, raw_messages
-from tablekit.plans.sites import CHANGED_COLUMNS, SITE_COLUMNS, SITES_UPSERT_SQL, distinct_changes, sites, winning_changes
+from tablekit.plans.exports import export_lines
+from tablekit.plans.sites import CHANGED_COLUMNS, SITE_COLUMNS, SITES_UPSERT_SQL, distinct_changes, sites, sites_history, winning_changes
 from tablekit.session import new_work_dir
-from tablekit.sources.messages import flat_messages
+from tablekit.sources.exports import bad_export_lines, good_export_rows
+from tablekit.sources.messages import flat_messages, quarantined_messages
 from tablekit.sources.versioned import VersionedTable
 
 
@@ -56,6 +58,31 @@ def sites_upsert(spark: SparkSession, base: str, path: str | None = None) -> Dat
     return current_sites(table)
 
 
+def _publish(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, VersionedTable]:
+    """Replace each table under ``out``, where readers see the old rows or the new ones."""
+    published = {name: VersionedTable(spark, f"{out}/{name}") for name in tables}
+    for name, rows in tables.items():
+        published[name].replace(rows, {})
+    return published
+
+
+def run_message_ingest(spark: SparkSession, base: str, out: str) -> dict[str, VersionedTable]:
+    """Write the typed device messages, and the broken payloads with the reason."""
+    raw = raw_messages(spark, base)
+    return _publish(spark, out, {"messages": flat_messages(raw), "quarantine": quarantined_messages(raw)})
+
+
+def run_export_ingest(spark: SparkSession, base: str, out: str) -> dict[str, VersionedTable]:
+    """Write the typed rows of the billing exports, and the malformed lines."""
+    lines = export_lines(spark, base)
+    return _publish(spark, out, {"exports": good_export_rows(lines), "quarantine": bad_export_lines(lines)})
+
+
+def run_site_history(spark: SparkSession, base: str, out: str) -> dict[str, VersionedTable]:
+    """Write the versioned site history."""
+    return _publish(spark, out, {"site_history": sites_history(spark, base)})
+
+
 DAILY_SCHEMA = "site_code string, day date, kwh_total double, n_msgs long, first_batch string, last_batch string, n_batches long"
 
 

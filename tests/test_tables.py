@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.plans import refresh, sites
+from tablekit.plans import exports, refresh, sites
+from tablekit.plans.common import USABLE_MESSAGES_SQL
 from tablekit.session import new_work_dir
 from tablekit.sources.csvfiles import read_large_csv
 from tablekit.sources.versioned import VersionedTable
@@ -89,3 +90,11 @@ def test_daily_energy_goes_on_after_a_stop(spark, base, monkeypatch):
     version = VersionedTable(spark, path).version
     refresh.daily_energy_refresh(spark, base, path)
     assert VersionedTable(spark, path).version == version
+
+
+def test_ingests_write_their_tables(spark, base):
+    for run, name, sql in ((refresh.run_message_ingest, "messages", USABLE_MESSAGES_SQL), (refresh.run_export_ingest, "exports", exports.CSV_EXPORT_INGEST_SQL),
+                           (refresh.run_site_history, "site_history", sites.SITES_HISTORY_SQL)):
+        tables = run(spark, base, new_work_dir(spark, "ingest"))
+        compare(tables[name].read(), sql, base)
+        assert "quarantine" not in tables or tables["quarantine"].read().count() > 0
