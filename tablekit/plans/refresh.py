@@ -7,9 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.functions.time import month_label
+from tablekit.plans import sites as site_jobs
 from tablekit.plans.common import USABLE_MESSAGES_SQL, raw_messages
 from tablekit.plans.exports import export_lines
-from tablekit.plans.sites import CHANGED_COLUMNS, SITE_COLUMNS, SITES_UPSERT_SQL, distinct_changes, sites, sites_history, winning_changes
+from tablekit.plans.sites import CHANGED_COLUMNS, SITE_COLUMNS, distinct_changes, sites, sites_history, winning_changes
 from tablekit.session import new_work_dir
 from tablekit.sources.exports import bad_export_lines, good_export_rows
 from tablekit.sources.messages import flat_messages, quarantined_messages
@@ -129,6 +130,8 @@ def daily_energy_refresh(spark: SparkSession, base: str, path: str | None = None
 
 
 # Reference statements in DuckDB SQL.
+SITES_UPSERT_SQL = site_jobs.SITES_UPSERT_SQL
+
 DAILY_ENERGY_REFRESH_SQL = f"""
 WITH m AS (SELECT *, strftime(received_at, '%Y-%m') AS batch FROM ({USABLE_MESSAGES_SQL}) WHERE kwh IS NOT NULL)
 SELECT site_code, CAST(ts AS DATE) AS day, sum(kwh) AS kwh_total, count(*) AS n_msgs, min(batch) AS first_batch, max(batch) AS last_batch, count(DISTINCT batch) AS n_batches
