@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tablekit.functions.time import ntz_micros
 from tablekit.operators.positions import null_safe_join
-from tablekit.operators.quantiles import exact_quantiles
+from tablekit.operators.quantiles import quantiles_of_ranked, ranked_values
 
 
 def _bin_of(v, lo, hi, bins: int):
@@ -61,15 +61,15 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), whis: float = 1.5
     """Quartiles (exact, linear), IQR, whiskers at the farthest values within whis x IQR of the
     box, outlier count and n per group."""
     by = list(by)
-    q = exact_quantiles(df, col, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"], count_name="n")
+    values = ranked_values(df, col, by)
+    q = quantiles_of_ranked(values, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    values = df.select(*by, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
     j = null_safe_join(values, q.select(*by, "q1", "q3", "iqr"), by)
     lo, hi = F.col("q1") - whis * F.col("iqr"), F.col("q3") + whis * F.col("iqr")
     inside = (F.col("_v") >= lo) & (F.col("_v") <= hi)
     w = j.groupBy(*by).agg(F.min(F.when(inside, F.col("_v"))).alias("whisker_lo"),
                            F.max(F.when(inside, F.col("_v"))).alias("whisker_hi"),
-                           F.count_if(~inside).alias("n_outliers"))
+                           F.coalesce(F.sum(F.when(~inside, F.col("_end") - F.col("_first"))), F.lit(0)).alias("n_outliers"))
     out = null_safe_join(q, w, by)
     return out.select(*by, "n", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi", "n_outliers")
 

@@ -35,7 +35,9 @@ def ranked_values(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     return ends.select(*by, "_v", (F.col("_end") - F.col("_n")).alias("_first"), "_end", "_total")
 
 
-def _quantiles(df, col, qs, by, names, count_name, interpolate) -> DataFrame:
+def quantiles_of_ranked(ranked: DataFrame, qs: Sequence[float], by: Sequence[str] = (), names: Sequence[str] | None = None,
+                        count_name: str | None = "n", interpolate: bool = True) -> DataFrame:
+    """Quantiles from the result of :func:`ranked_values`."""
     names = list(names or [f"q{int(round(q * 100))}" for q in qs])
     at = lambda rank: F.max(F.when((F.col("_first") <= rank) & (rank < F.col("_end")), F.col("_v")))
     found = [F.coalesce(F.max("_total"), F.lit(0)).alias("_size")]
@@ -49,7 +51,7 @@ def _quantiles(df, col, qs, by, names, count_name, interpolate) -> DataFrame:
             value = value + F.col(f"_share{i}") * (F.col(f"_high{i}") - value)
         values.append(value.alias(name))
     head = [F.col("_size").alias(count_name)] if count_name else []
-    return ranked_values(df, col, by).groupBy(*by).agg(*found).select(*by, *head, *values)
+    return ranked.groupBy(*by).agg(*found).select(*by, *head, *values)
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
@@ -58,10 +60,10 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[s
     linear interpolation between the values at ranks floor(q(n-1)) and ceil(q(n-1)).
 
     Without ``by`` there is always one row, of NULL quantiles where no value is."""
-    return _quantiles(df, col, qs, by, names, count_name, interpolate=True)
+    return quantiles_of_ranked(ranked_values(df, col, by), qs, by, names, count_name)
 
 
 def observed_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
                        names: Sequence[str] | None = None, count_name: str | None = "n") -> DataFrame:
     """As :func:`exact_quantiles`, without interpolation: the value at rank floor(q(n-1))."""
-    return _quantiles(df, col, qs, by, names, count_name, interpolate=False)
+    return quantiles_of_ranked(ranked_values(df, col, by), qs, by, names, count_name, interpolate=False)

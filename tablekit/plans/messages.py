@@ -10,6 +10,7 @@ from tablekit.functions.time import trunc_hour
 from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import moments
 from tablekit.operators.cleaning import clip
+from tablekit.operators.joins import filter_by_keys
 from tablekit.operators.ordering import sort_slice, top_k
 from tablekit.operators.quantiles import exact_quantiles, observed_quantiles
 from tablekit.plans.common import (
@@ -96,7 +97,7 @@ def busy_meter_messages(spark: SparkSession, base: str, threshold: int = 500) ->
     """Messages of meters with more than ``threshold`` messages."""
     m = messages(spark, base)
     busy = m.groupBy("site_code", "meter").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
-    return m.join(busy.select("site_code", "meter"), ["site_code", "meter"], "left_semi") \
+    return filter_by_keys(m, busy, ["site_code", "meter"]) \
         .select("msg_id", "site_code", "meter", "ts", "kwh")
 
 

@@ -8,6 +8,7 @@ from tablekit.functions.text import collapse_ws, norm_code, split_words, strip_w
 from tablekit.operators.aggregates import missing_report
 from tablekit.operators.cleaning import sample_by_key
 from tablekit.operators.reshape import bin_table, category_codes, cut, explode_with_position, one_hot
+from tablekit.operators.joins import compare_cells
 from tablekit.plans.common import canonical_region, tariff_regions
 from tablekit.sources.tables import read_table
 
@@ -153,21 +154,7 @@ def site_change_diff(spark: SparkSession, base: str) -> DataFrame:
     """One row per cell the change feed alters: site, column, old and new value, status."""
     old = sites(spark, base)
     new = upsert_sites(old, distinct_changes(spark, base))
-    o = old.select("site_id", F.lit(True).alias("_in_old"), *[F.col(c).alias(f"o_{c}") for c in CHANGED_COLUMNS])
-    n = new.select("site_id", F.lit(True).alias("_in_new"), *[F.col(c).alias(f"n_{c}") for c in CHANGED_COLUMNS])
-    j = o.join(n, "site_id", "full")
-    status = F.when(F.col("_in_old").isNull(), "added").when(F.col("_in_new").isNull(), "deleted").otherwise("changed")
-
-    def text(c):
-        return F.col(c).cast("string")
-
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), text(f"o_{c}").alias("old_value"),
-                               text(f"n_{c}").alias("new_value"),
-                               (~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))).alias("_diff"))
-                      for c in CHANGED_COLUMNS])
-    rows = j.select("site_id", status.alias("status"), F.inline(cells))
-    keep = (F.col("status") != "changed") | F.col("_diff")
-    return rows.where(keep).select("site_id", "column", "old_value", "new_value", "status")
+    return compare_cells(old, new, "site_id", CHANGED_COLUMNS)
 
 
 def sites_from_database(spark: SparkSession, base: str, url: str | None = None, n: int = 4) -> DataFrame:

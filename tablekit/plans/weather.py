@@ -13,7 +13,7 @@ from tablekit.functions.time import micros_between
 from tablekit.functions.time import trunc_hour
 from tablekit.functions.time import month_label
 from tablekit.operators.aggregates import modes
-from tablekit.operators.cleaning import fill_missing
+from tablekit.operators.cleaning import drop_missing, fill_missing, mask
 from tablekit.operators.ordering import rank, top_k
 from tablekit.operators.quantiles import exact_quantiles
 from tablekit.operators.reshape import melt, qcut
@@ -33,8 +33,8 @@ def weather_clean(spark: SparkSession, base: str) -> DataFrame:
     h = F.col("rel_humidity")
     cleaned = weather(spark, base).select(
         "obs_id", "station_id", "observed_at",
-        F.when(t.between(-60, 60), t).alias("temp_c"),
-        F.when(h.between(0, 100), h).alias("rel_humidity"),
+        mask(t, ~t.between(-60, 60)).alias("temp_c"),
+        mask(h, ~h.between(0, 100)).alias("rel_humidity"),
         F.lower(F.trim(F.col("source"))).alias("source"))
     keys = ["station_id", "observed_at", "temp_c", "rel_humidity", "source"]
     kept = cleaned.groupBy(*keys).agg(F.min("obs_id").alias("obs_id"))
@@ -104,7 +104,7 @@ def hottest_obs_per_station_month(spark: SparkSession, base: str, k: int = 3) ->
 def weather_complete_obs(spark: SparkSession, base: str) -> DataFrame:
     """Observations with both a usable temperature and a humidity."""
     w = weather(spark, base, ["obs_id", "station_id", "observed_at", "temp_c", "rel_humidity"])
-    return w.where(F.col("temp").isNotNull() & F.col("rel_humidity").isNotNull()) \
+    return drop_missing(w, ["temp", "rel_humidity"]) \
         .select("obs_id", "station_id", "observed_at", "temp", "rel_humidity")
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablekit.functions.text import norm_code
 from tablekit.functions.time import month_label
+from tablekit.operators.joins import filter_by_keys
+from tablekit.operators.positions import with_positions
 from tablekit.operators.sets import membership
 from tablekit.plans.common import USABLE_MESSAGES_SQL, messages
 from tablekit.plans.exports import EXPORT_ROWS_SQL, exports
@@ -123,7 +125,7 @@ def orphan_site_codes(spark: SparkSession, base: str) -> DataFrame:
         used = part if used is None else used.unionByName(part)
     used = used.where(F.col("site_code").isNotNull() & (F.col("site_code") != ""))
     counts = used.groupBy("source", "site_code").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.join(known, "site_code", "left_anti").select("source", "site_code", "n_rows")
+    return filter_by_keys(counts, known, ["site_code"], negate=True).select("source", "site_code", "n_rows")
 
 
 def meter_reading_gaps_by_source(spark: SparkSession, base: str) -> DataFrame:
@@ -188,16 +190,18 @@ class IncrementalWorkbookLoader:
     def pending(self, files_df: DataFrame) -> DataFrame:
         return files_df.join(self.loaded().select("file_id").distinct(), "file_id", "left_anti")
 
-    def load_batch(self, cells_df: DataFrame, files_df: DataFrame, file_ids: list[int], commit: bool = True) -> int:
-        """Decode and write one batch of files; ``commit=False`` stops before the manifest entry.
+    def load_batch(self, cells_df: DataFrame, files_df: DataFrame, batch_files: DataFrame, commit: bool = True) -> int:
+        """Decode and write the files of ``batch_files`` (file_id); ``commit=False`` stops before the manifest entry.
 
-        The batch's ids are a literal list, so the filter reaches the parquet scan."""
+        Ids mostly grow with time, so their range, which reaches the parquet scan, spares reading other files."""
         batch = self._next_batch()
-        ids = self.spark.createDataFrame([(int(i),) for i in file_ids], "file_id bigint")
-        wanted = F.col("file_id").isin([int(i) for i in file_ids])
-        part_cells = cells_df.where(wanted)
-        part_files = files_df.where(wanted)
-        rows = with_month(workbook_readings(part_cells, part_files))
+        ids = batch_files.select("file_id")
+        first, last = ids.agg(F.min("file_id"), F.max("file_id")).first()
+
+        def chosen(df: DataFrame) -> DataFrame:
+            return filter_by_keys(df.where(F.col("file_id").between(first, last)), ids, ["file_id"])
+
+        rows = with_month(workbook_readings(chosen(cells_df), chosen(files_df)))
         write_table(rows, os.path.join(self.batches, f"batch={batch}"), mode="overwrite", partition_by=["month"])
         if commit:
             write_table(ids.withColumn("batch", F.lit(batch).cast("long")), self.manifest, mode="append")
@@ -208,10 +212,11 @@ class IncrementalWorkbookLoader:
         """Load every pending file (all files with ``reload``) in uploaded_at order, in batches of
         ``batch_files`` files (default: the pending files split into ``n_batches``)."""
         todo = files_df if reload else self.pending(files_df)
-        ordered = [r.file_id for r in todo.select("file_id", "uploaded_at").orderBy("uploaded_at", "file_id").collect()]
-        batch_files = batch_files or max(1, -(-len(ordered) // n_batches))
-        for i in range(0, len(ordered), batch_files):
-            self.load_batch(cells_df, files_df, ordered[i:i + batch_files])
+        ordered = with_positions(todo.select("file_id", "uploaded_at"), [], ["uploaded_at", "file_id"])
+        n = ordered.count()
+        batch_files = batch_files or max(1, -(-n // n_batches))
+        for i in range(0, n, batch_files):
+            self.load_batch(cells_df, files_df, ordered.where(F.col("_pos").between(i, i + batch_files - 1)))
 
     def table(self) -> DataFrame:
         latest = self.loaded().groupBy("file_id").agg(F.max("batch").alias("batch"))
@@ -227,11 +232,7 @@ def workbook_readings_schema(spark: SparkSession):
 
 
 def workbook_incremental_load(spark: SparkSession, base: str, batch_files: int | None = None) -> DataFrame:
-    """Readings table after loading all uploaded files in batches into a fresh table folder.
-
-    The upload list is small (one row per file) and is ordered on the driver to form batches;
-    the cells themselves are only ever processed by Spark.
-    """
+    """Readings table after loading all uploaded files in batches into a fresh table folder."""
     loader = IncrementalWorkbookLoader(spark, new_work_dir(spark, "workbook-load"))
     loader.run(cells(spark, base), files(spark, base), batch_files=batch_files)
     return loader.table()

@@ -7,11 +7,12 @@ through Spark's variant type, so the JSON type of each field (text or number) is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tablekit.functions.numbers import DECIMAL_TEXT
 from tablekit.functions.text import norm_code
 from tablekit.functions.time import epoch_seconds_to_ntz, iso_utc_to_ntz, micros_between
+from tablekit.operators.cleaning import deduplicate
 
 FLAT_COLUMNS = ["msg_id", "received_at", "device_id", "site_code", "meter", "ts", "kwh", "temp_c", "lag_s"]
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -65,13 +66,8 @@ def decode_messages(raw: DataFrame) -> DataFrame:
 
 
 def first_delivery(df: DataFrame, key: str = "msg_id", order: str = "received_at") -> DataFrame:
-    """Keep the earliest delivery of each key.
-
-    A rank filter over a per-key window lets Spark apply the limit on each map task before the
-    shuffle, so repeated deliveries are dropped early.
-    """
-    w = Window.partitionBy(key).orderBy(F.col(order), F.col("device_id"))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep the earliest delivery of each key."""
+    return deduplicate(df, [key], [order, "device_id"])
 
 
 def flat_messages(raw: DataFrame) -> DataFrame:

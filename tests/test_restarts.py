@@ -69,11 +69,11 @@ def test_incremental_load_survives_a_stop_and_reloads(spark, base):
     loader = IncrementalWorkbookLoader(spark, tempfile.mkdtemp(prefix="wb-load-test-"))
     c, f = cells(spark, base), files(spark, base)
     ids = [r.file_id for r in f.orderBy("uploaded_at", "file_id").collect()]
-    loader.load_batch(c, f, ids[:10])
-    loader.load_batch(c, f, ids[10:20], commit=False)  # stopped before recording the batch
+    loader.load_batch(c, f, f.where(F.col("file_id").isin(ids[:10])))
+    loader.load_batch(c, f, f.where(F.col("file_id").isin(ids[10:20])), commit=False)  # stopped before recording the batch
     loader.run(c, f, batch_files=25)
     expected = _rows(readings(spark, base))
     assert _rows(loader.table()) == expected
-    loader.load_batch(c, f, ids[:5])  # loading files again replaces their rows
+    loader.load_batch(c, f, f.where(F.col("file_id").isin(ids[:5])))  # loading files again replaces their rows
     assert _rows(loader.table()) == expected
     assert loader.loaded().select("file_id").distinct().count() == len(ids)
