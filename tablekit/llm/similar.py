@@ -159,6 +159,15 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _times(found: np.ndarray, many: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in ``found``, all below ``many``, and how often each occurs."""
+    if len(found) * 16 < many:  # few of many: sorting them is less work than a counter for each number
+        return np.unique(found, return_counts=True)
+    counts = np.bincount(found, minlength=many)
+    some = np.flatnonzero(counts)
+    return some, counts[some]
+
+
 def links(sets: list[np.ndarray], percent: int, slices: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """For each set, the sets linked with it; with ``slices``, only those of another slice.
 
@@ -181,20 +190,21 @@ def links(sets: list[np.ndarray], percent: int, slices: np.ndarray | None = None
         aside = min(need - 1, int(need / (0.01 * np.log2(length[own[-1]] + 1) + 1)))
         short, long = own[:len(own) - aside], own[len(own) - aside:]
         short = short[length[short] > 1]
-        counts = np.bincount(lists[_ranges(start[short], length[short])], minlength=many)
-        counts[x] = 0
-        near = np.flatnonzero(counts >= max(1, need - aside))
-        near = near[(sizes[near] * 100 >= percent * sizes[x]) & (sizes[x] * 100 >= percent * sizes[near])]
+        near, counts = _times(lists[_ranges(start[short], length[short])], many)
+        kept = (near != x) & (counts >= need - aside) & (sizes[near] * 100 >= percent * sizes[x]) & (sizes[x] * 100 >= percent * sizes[near])
         if slices is not None:
-            near = near[slices[near] != slices[x]]
+            kept &= slices[near] != slices[x]
+        near, counts = near[kept], counts[kept]
         if not len(near):
             continue
         if int(length[long].sum()) <= len(near) * len(long):
-            shared = (counts + np.bincount(lists[_ranges(start[long], length[long])], minlength=many))[near]
+            others, more = _times(lists[_ranges(start[long], length[long])], many)
+            at = np.minimum(np.searchsorted(others, near), max(len(others) - 1, 0))
+            shared = counts + np.where(others[at] == near, more[at], 0) if len(others) else counts
         else:
             wanted = (long[:, None] * many + near[None, :]).ravel()
             at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
-            shared = counts[near] + (entries[at] == wanted).reshape(len(long), -1).sum(axis=0)
+            shared = counts + (entries[at] == wanted).reshape(len(long), -1).sum(axis=0)
         linked = near[shared * 100 >= percent * (sizes[x] + sizes[near] - shared)]
         if len(linked):
             yield x, linked
