@@ -12,6 +12,7 @@ from tablekit.sources.messages import flat_messages
 
 JOBS = [
     "daily_site_dashboard",
+    "energy_moments_by_region",
 ]
 
 
