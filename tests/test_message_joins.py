@@ -13,6 +13,7 @@ from tablekit.sources.messages import flat_messages
 JOBS = [
     "daily_site_dashboard",
     "energy_moments_by_region",
+    "hourly_energy_autocorrelation",
 ]
 
 
