@@ -14,6 +14,7 @@ JOBS = [
     "daily_site_dashboard",
     "energy_moments_by_region",
     "hourly_energy_autocorrelation",
+    "temp_energy_correlation",
 ]
 
 
