@@ -15,6 +15,7 @@ JOBS = [
     "energy_moments_by_region",
     "hourly_energy_autocorrelation",
     "temp_energy_correlation",
+    "message_weather_asof",
 ]
 
 
