@@ -16,6 +16,7 @@ JOBS = [
     "hourly_energy_autocorrelation",
     "temp_energy_correlation",
     "message_weather_asof",
+    "network_peak_shares",
 ]
 
 
