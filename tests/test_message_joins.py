@@ -17,6 +17,7 @@ JOBS = [
     "temp_energy_correlation",
     "message_weather_asof",
     "network_peak_shares",
+    "regional_monthly_cost",
 ]
 
 
