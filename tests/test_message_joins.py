@@ -18,6 +18,7 @@ JOBS = [
     "message_weather_asof",
     "network_peak_shares",
     "regional_monthly_cost",
+    "temp_energy_scatter_grid",
 ]
 
 
