@@ -19,6 +19,7 @@ JOBS = [
     "network_peak_shares",
     "regional_monthly_cost",
     "temp_energy_scatter_grid",
+    "weekday_hour_profile",
 ]
 
 
