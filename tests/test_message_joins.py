@@ -20,6 +20,7 @@ JOBS = [
     "regional_monthly_cost",
     "temp_energy_scatter_grid",
     "weekday_hour_profile",
+    "weekly_energy_forecast",
 ]
 
 
