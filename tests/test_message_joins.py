@@ -5,9 +5,10 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from __spark_entry__ import queries
-from tablekit.plans.common import messages
+from tablekit.plans.common import messages, with_region
 from tablekit.sources.messages import flat_messages
 
 JOBS = [
@@ -59,14 +60,13 @@ def test_messages_with_region_are_not_smaller_than_sites(spark, messages_base):
     assert _size(messages(spark, messages_base).select("site_code", "kwh")) > 2 * _size(sites)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_messages_are_not_broadcast(spark, messages_base, job):
-    """With a limit for broadcasts far below the size of the messages, no join sends them to every task."""
-    size = _size(spark.read.parquet(f"{messages_base}/device_messages.parquet"))
+def _sent_whole(spark, base, make) -> list[str]:
+    """Scans of messages below a broadcast, with a limit for broadcasts far below the size of the messages."""
+    size = _size(spark.read.parquet(f"{base}/device_messages.parquet"))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(size // 12))
     try:
-        plan = queries()[job](spark, messages_base)._jdf.queryExecution().executedPlan().toString()
+        plan = make(spark, base)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     depth, sent = None, []
@@ -82,4 +82,14 @@ def test_messages_are_not_broadcast(spark, messages_base, job):
             depth = at
         elif depth is not None and "FileScan" in line and "payload#" in line:
             sent.append(line)
-    assert not sent
+    return sent
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_messages_are_not_broadcast(spark, messages_base, job):
+    assert not _sent_whole(spark, messages_base, queries()[job])
+
+
+def test_delivery_delays_are_not_broadcast(spark, messages_base):
+    """The daily summaries of delivery delays start from these rows."""
+    assert not _sent_whole(spark, messages_base, lambda s, b: with_region(s, b, messages(s, b).select("site_code", F.to_date("received_at").alias("day"), "lag_s")))
