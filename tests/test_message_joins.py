@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from __spark_entry__ import queries
-from tablekit.plans.common import messages, with_region
+from tablekit.plans.common import messages, messages_with_region, with_region
 from tablekit.sources.messages import flat_messages
 
 JOBS = [
@@ -90,6 +90,11 @@ def test_messages_are_not_broadcast(spark, messages_base, job):
     assert not _sent_whole(spark, messages_base, queries()[job])
 
 
+def test_messages_of_box_plots_are_not_broadcast(spark, messages_base):
+    """region_kwh_box_stats starts from these rows."""
+    assert not _sent_whole(spark, messages_base, messages_with_region)
+
+
 def test_delivery_delays_are_not_broadcast(spark, messages_base):
     """The daily summaries of delivery delays start from these rows."""
     assert not _sent_whole(spark, messages_base, lambda s, b: with_region(s, b, messages(s, b).select("site_code", F.to_date("received_at").alias("day"), "lag_s")))
