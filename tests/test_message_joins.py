@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from __spark_entry__ import queries
+from tablekit.plans import charts, messages as message_jobs, reports, series, settlement, tariffs
 from tablekit.plans.common import messages, messages_with_region, with_region
 from tablekit.sources.messages import flat_messages
 
+MODULES = [series, message_jobs, tariffs, settlement, charts, reports]
 JOBS = [
     "daily_site_dashboard",
     "energy_moments_by_region",
@@ -87,7 +88,7 @@ def _sent_whole(spark, base, make) -> list[str]:
 
 @pytest.mark.parametrize("job", JOBS)
 def test_messages_are_not_broadcast(spark, messages_base, job):
-    assert not _sent_whole(spark, messages_base, queries()[job])
+    assert not _sent_whole(spark, messages_base, next(getattr(m, job) for m in MODULES if hasattr(m, job)))
 
 
 def test_messages_of_box_plots_are_not_broadcast(spark, messages_base):
