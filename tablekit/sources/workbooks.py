@@ -2,9 +2,9 @@
 
 Each data sheet has an optional title, a header row and data rows.  The header row is the
 lowest row whose column-1 text starts with 'site'; header texts name the columns.  Rows below
-it with a non-blank site cell are data rows.  Cells are pivoted to typed rows by a grouped
-aggregate on (file, sheet, row), so even a workbook holding a large share of all cells is spread
-over many tasks by its row numbers.
+it with a non-blank site cell are data rows.  Cells meet their sheet's layout in blocks of rows and
+are pivoted to typed rows there, so even a workbook holding a large share of all cells is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ ROLE_PREFIXES = {"site_code": ["site"], "meter": ["meter"], "reading": ["reading
 ROLE_WORDS = {"read_at": ["read at", "timestamp", "date/time"], "reading": ["value"],
               "note": ["note", "comment", "remarks"]}
 
+ROLES = [*ROLE_PREFIXES, "read_at", "note"]
+
+ROWS_PER_BLOCK = 10_000  # rows of a sheet that are decoded together
+
 # Day-serial origins of the two workbook date systems.
 DATE_ORIGINS = {1900: "1899-12-30 00:00:00", 1904: "1904-01-01 00:00:00"}
 
@@ -51,7 +55,7 @@ def role_of(key: Column) -> Column:
 
 def header_cells(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """Cells of each header row with their header key and column role."""
-    h = cells.join(headers, ["file_id", "sheet"]).where(F.col("row_num") == F.col("header_row"))
+    h = cells.join(headers.withColumn("row_num", F.col("header_row")), ["file_id", "sheet", "row_num"])
     return h.select("file_id", "sheet", "header_row", "col_num", header_key(F.col("raw")).alias("key"),
                     role_of(header_key(F.col("raw"))).alias("role"))
 
@@ -74,24 +78,38 @@ def _text_time(text: Column) -> Column:
     return F.when(t.rlike(rx), F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)))
 
 
+def _block(row: str) -> Column:
+    return F.floor(F.col(row) / ROWS_PER_BLOCK)
+
+
+def _layouts(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Of each sheet with a header: its header row, last row, date system and the column of each role."""
+    headers = header_rows(cells)
+    last = cells.groupBy("file_id", "sheet").agg(F.max("row_num").alias("last_row"))
+    columns = header_cells(cells, headers).groupBy("file_id", "sheet", "header_row").agg(
+        *[F.min(F.when(F.col("role") == r, F.col("col_num"))).alias(f"_{r}_col") for r in ROLES])
+    return columns.join(last, ["file_id", "sheet"]).join(files.select("file_id", "date_system"), "file_id", "left")
+
+
 def decode_workbook_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
     """Typed rows of every data row, with a quarantine ``reason`` (NULL when complete)."""
-    headers = header_rows(cells)
-    roles = header_cells(cells, headers).where(F.col("role").isNotNull()) \
-        .groupBy("file_id", "sheet", "role").agg(F.min("col_num").alias("col_num"))
-    below = cells.join(headers, ["file_id", "sheet"]).where(F.col("row_num") > F.col("header_row"))
-    tagged = below.join(roles, ["file_id", "sheet", "col_num"])
+    layouts = _layouts(cells, files).withColumn("_block", F.explode(F.sequence(_block("header_row"), _block("last_row"))))
+    # Layouts are few beside the cells, which a hash join need not sort.
+    role = F.coalesce(*[F.when(F.col("col_num") == F.col(f"_{r}_col"), r) for r in ROLES])
+    tagged = cells.withColumn("_block", _block("row_num")).join(layouts.hint("shuffle_hash"), ["file_id", "sheet", "_block"]) \
+        .where(F.col("row_num") > F.col("header_row")) \
+        .select("file_id", "sheet", "_block", "row_num", "date_system", role.alias("role"), "cell_type", "raw")
 
     def pick(role, what):
         return F.max(F.when(F.col("role") == role, F.col(what)))
 
-    rows = tagged.groupBy("file_id", "sheet", "row_num").agg(
+    # The block is a key here too, so that rows are put together where their cells met the layout.
+    rows = tagged.groupBy("file_id", "sheet", "_block", "row_num", "date_system").agg(
         pick("site_code", "raw").alias("_site"), pick("meter", "raw").alias("_meter"),
         pick("read_at", "raw").alias("_t_raw"), pick("read_at", "cell_type").alias("_t_type"),
         pick("reading", "raw").alias("_r_raw"), pick("reading", "cell_type").alias("_r_type"),
         pick("unit", "raw").alias("_unit"), pick("note", "raw").alias("note"))
     rows = rows.where(strip_ws(F.col("_site")) != "")
-    rows = rows.join(files.select("file_id", "date_system"), "file_id", "left")
     read_at = F.when(F.col("_t_type") == "n", _serial_to_ntz(F.col("_t_raw").try_cast("double"), F.col("date_system"))) \
         .when(F.col("_t_type") != "e", _text_time(F.col("_t_raw")))
     text_value = F.regexp_replace(F.trim(F.col("_r_raw")), ",", ".")
