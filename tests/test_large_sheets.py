@@ -14,6 +14,7 @@ CELLS = "file_id long, sheet string, row_num int, col_num int, cell_type string,
 JOBS = [
     "orphan_site_codes",
     "site_code_set_compare",
+    "meter_reading_gaps_by_source",
 ]
 
 
