@@ -15,6 +15,7 @@ JOBS = [
     "orphan_site_codes",
     "site_code_set_compare",
     "meter_reading_gaps_by_source",
+    "readings_consolidate",
 ]
 
 
