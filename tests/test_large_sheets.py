@@ -16,6 +16,7 @@ JOBS = [
     "site_code_set_compare",
     "meter_reading_gaps_by_source",
     "readings_consolidate",
+    "workbook_current_readings",
 ]
 
 
