@@ -17,6 +17,7 @@ JOBS = [
     "meter_reading_gaps_by_source",
     "readings_consolidate",
     "workbook_current_readings",
+    "workbook_reading_conflicts",
 ]
 
 
