@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekit.llm import exact, fuse, repeats, similar
 from tablekit.llm.components import components
+from tablekit.session import new_work_dir
 
 
 def ascii_lower(text):
@@ -85,6 +86,21 @@ def test_slices_of_a_large_block_find_the_same_links(docs, monkeypatch):
     assert set(similar.similar_groups(docs, 4, 85).collect()) == whole
 
 
+def test_texts_of_a_large_block_are_stored_once(spark, monkeypatch):
+    words = " ".join(f"w{i}" for i in range(100))
+    near = spark.createDataFrame([(i, f"{words} end{i}") for i in range(40)], "doc_id long, text string")
+    folders = []
+
+    def noted(spark, name):
+        folders.append(new_work_dir(spark, name))
+        return folders[-1]
+
+    monkeypatch.setattr(similar, "SLICE_GRAMS", 300)  # the block has 13 slices
+    monkeypatch.setattr(similar, "new_work_dir", noted)
+    assert {(r.component_id, r.n_links) for r in similar.similar_groups(near).collect()} == {(0, 39)}
+    assert [spark.read.parquet(f).count() for f in folders] == [40]
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_linked_sets_share_a_signature(percent):
     rng = np.random.default_rng(percent)
