@@ -7,10 +7,11 @@ import os
 import random
 import time
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablekit.llm import mixing, packing, tokens, warc
@@ -95,6 +96,24 @@ def test_best_fit_tells_many_clusters_and_sources_apart():
     assert packing.best_fit([1] * n, list(range(n)), [-1] * n, n, 1) == [(0, i) for i in range(n)]
 
 
+def test_sources_are_spread_without_unused_room():
+    # The third piece of source 0 goes to the roomier sequence, which has none of it.
+    placed = packing.best_fit([60, 50, 30, 20, 10], [0, 1, 0, 0, 0], [-1] * 5, 100, None, spread=2)
+    assert placed == [(0, 0), (1, 0), (0, 60), (1, 50), (1, 70)]
+    # With one source there is nothing to spread, and sequences fill all the same.
+    assert packing.best_fit([10] * 50, [0] * 50, [-1] * 50, 100, None, spread=2) == [(i // 10, i % 10 * 10) for i in range(50)]
+
+
+def test_packed_documents_mix_their_sources(spark):
+    data = [(i, "w " * (40 - i // 10), f"s{i % 4}") for i in range(200)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string").withColumn("text", F.concat("text", F.col("doc_id").cast("string")))
+    pieces = packing.pack(docs, room=400).collect()
+    most = Counter((r.sequence_id, r.source) for r in pieces)
+    loose = Counter((r.sequence_id, r.source) for r in packing.pack(docs, room=400, spread=None).collect())
+    assert sum(n > 4 for n in most.values()) < sum(n > 4 for n in loose.values())
+    assert len({r.sequence_id for r in pieces}) <= len({k for k, _ in loose}) + 1
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     # Invented pages; one payload holds the bytes that start a gzip member.
