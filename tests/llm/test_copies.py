@@ -1,9 +1,12 @@
 """De-duplication against brute force."""
 
 import hashlib
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +104,25 @@ def test_texts_of_a_large_block_are_stored_once(spark, monkeypatch):
     assert [spark.read.parquet(f).count() for f in folders] == [40]
 
 
+def test_slices_are_compared_in_little_memory(tmp_path):
+    """Room for one slice's index, not for one over both."""
+    rng = np.random.default_rng(8)
+    words = np.array([f"w{i}" for i in range(500)])
+    texts = [" ".join(words[rng.integers(0, 500, 2000)]) for _ in range(100)]
+    for part in (0, 1):
+        (tmp_path / f"component=1/slice={part}").mkdir(parents=True)
+        pq.write_table(pa.table({"doc_id": range(part, 200, 2), "text": texts}), tmp_path / f"component=1/slice={part}/0.parquet")
+    pairs = pa.RecordBatch.from_pylist([{"component": 1, "low": 0, "high": 1}])
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(similar._search_slices([pairs], str(tmp_path), 5, 80))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["n_links"].to_pylist() == [1] * 200
+    assert peak < 40 * 400_000  # bytes for each n-gram of the two slices
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_linked_sets_share_a_signature(percent):
     rng = np.random.default_rng(percent)
